@@ -37,3 +37,14 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def data_key(path: str) -> str:
     """Short stable name for a data folder, used to keep per-dataset state apart."""
     return hashlib.sha1(os.path.abspath(path).encode("utf-8")).hexdigest()[:12]
+
+
+def ship_by_value(module) -> None:
+    """Serialise a module's functions with the task instead of importing them on workers.
+
+    Python workers then need no installed copy of this package for the few
+    Arrow-batched functions that run there.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
