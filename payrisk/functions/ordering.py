@@ -87,6 +87,8 @@ def quantile_buckets_desc(df: DataFrame, keys: Sequence[str], score: str, bucket
     keys = list(keys)
     if buckets <= 1:
         return df.withColumn("_bucket", F.lit(0))
+    if not keys:
+        return quantile_buckets_desc(df.withColumn("_all", F.lit(0)), ["_all"], score, buckets).drop("_all")
     probs = [i / buckets for i in range(1, buckets)]
     cuts = df.groupBy(*keys).agg(F.percentile_approx(score, probs, 10_000).alias("_cuts"))
     return (

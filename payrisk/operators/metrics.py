@@ -14,6 +14,7 @@ over the small (group x threshold) table.
 
 from __future__ import annotations
 
+import functools
 from typing import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -25,6 +26,18 @@ from payrisk.functions.ordering import running_totals_desc
 SCORE = "risk_score"
 
 
+def grouped(fn):
+    """Let an operator run without group keys: use one constant group, then drop it."""
+    @functools.wraps(fn)
+    def run(scored, keys, *args, **kwargs):
+        keys = list(keys)
+        if keys:
+            return fn(scored, keys, *args, **kwargs)
+        return fn(scored.withColumn("_all", F.lit(0)), ["_all"], *args, **kwargs).drop("_all")
+
+    return run
+
+
 def default_grid(steps: int = 99, denominator: int = 100) -> list:
     """Thresholds i / denominator for i = 1..steps, computed in double."""
     return [i / denominator for i in range(1, steps + 1)]
@@ -45,6 +58,7 @@ def score_counts(scored: DataFrame, keys: Sequence[str], score: str = SCORE) ->
     )
 
 
+@grouped
 def cumulative_counts(scored: DataFrame, keys: Sequence[str], score: str = SCORE) -> DataFrame:
     """Per distinct score: pos, neg, cumulative counts at ``s >= v`` and group totals P, N."""
     keys = list(keys)
@@ -56,6 +70,7 @@ def cumulative_counts(scored: DataFrame, keys: Sequence[str], score: str = SCORE
     return cum.join(totals, keys)
 
 
+@grouped
 def average_precision(scored: DataFrame, keys: Sequence[str], score: str = SCORE) -> DataFrame:
     """Non-interpolated average precision per group.
 
@@ -73,6 +88,7 @@ def average_precision(scored: DataFrame, keys: Sequence[str], score: str = SCORE
     )
 
 
+@grouped
 def roc_auc(scored: DataFrame, keys: Sequence[str], score: str = SCORE) -> DataFrame:
     """Area under the ROC curve per group, ties counting one half.
 
@@ -94,6 +110,7 @@ def roc_auc(scored: DataFrame, keys: Sequence[str], score: str = SCORE) -> DataF
     return agg.withColumn("roc_auc", auc).drop("_wins")
 
 
+@grouped
 def pr_curve(scored: DataFrame, keys: Sequence[str], score: str = SCORE) -> DataFrame:
     """Precision and recall at every distinct score, plus the end point (1, 0)."""
     keys = list(keys)
@@ -119,6 +136,7 @@ def pr_curve(scored: DataFrame, keys: Sequence[str], score: str = SCORE) -> Data
     return points.unionByName(ends)
 
 
+@grouped
 def roc_curve(scored: DataFrame, keys: Sequence[str], score: str = SCORE) -> DataFrame:
     """ROC corner points per group: the start, the last point and every turn.
 
@@ -166,6 +184,7 @@ def _next_lower(df: DataFrame, keys: list, score: str, cols: list) -> DataFrame:
     return d.drop("_bucket", *[f"_lead_{c}" for c in cols], *[f"_follow_{c}" for c in cols])
 
 
+@grouped
 def confusion_sweep(scored: DataFrame, keys: Sequence[str], thresholds: Sequence[float], score: str = SCORE) -> DataFrame:
     """Confusion counts per (keys, threshold) for every threshold, kept even with no alerts.
 
@@ -212,6 +231,7 @@ def with_rates(df: DataFrame) -> DataFrame:
     })
 
 
+@grouped
 def threshold_sweep(scored: DataFrame, keys: Sequence[str], thresholds=None, score: str = SCORE) -> DataFrame:
     grid = default_grid() if thresholds is None else thresholds
     sweep = with_rates(confusion_sweep(scored, keys, grid, score))
@@ -219,12 +239,14 @@ def threshold_sweep(scored: DataFrame, keys: Sequence[str], thresholds=None, sco
     return sweep.withColumn("alerts_per_10k", per10k)
 
 
+@grouped
 def best_threshold(sweep: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The F1-best row per group; ties go to the lowest threshold."""
     w = Window.partitionBy(*keys).orderBy(F.col("f1_score").desc(), F.col("threshold").asc())
     return sweep.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
 
 
+@grouped
 def evaluate(scored: DataFrame, keys: Sequence[str], threshold: float = 0.5, score: str = SCORE) -> DataFrame:
     """The full metric record per group at one threshold."""
     keys = list(keys)

@@ -41,6 +41,8 @@ MODEL_NAMES = {
     "boost_weighted": ("boosted", "class_weight"),
     "boost_resampled": ("boosted", "smotenc"),
 }
+# Decision model names of tree ensembles (explained with TreeSHAP).
+ML_TREE_PREFIXES = ("forest", "boost")
 MAX_DEPTH = 30  # MLlib's deepest tree; stands in for "unlimited" depth.
 
 

@@ -54,3 +54,20 @@ def scored(
         ms = ms.where(F.col("eval_set") == eval_set)
     pay = read_payments(spark, data_dir, ["row_id", "isMoneyLaundering", *extra])
     return scored_rows(ms, pay, extra)
+
+
+def latest_decision_of(spark: SparkSession, data_dir: str, prefixes) -> Decision:
+    """The most recent decision whose model name starts with one of ``prefixes``."""
+    d = read_decisions(spark, data_dir)
+    cond = None
+    for p in prefixes:
+        c = F.col("selected_model").startswith(p)
+        cond = c if cond is None else (cond | c)
+    row = decision_in_force(d.where(cond)).first()
+    if row is None:
+        raise ValueError(f"no decision for models {prefixes}")
+    return Decision(
+        int(row["decision_id"]), row["selected_model"], row["imbalance_strategy"],
+        float(row["selected_threshold"]), row["tuned_hyperparameters"], row["model_path"],
+        int(row["random_state"]),
+    )

@@ -18,7 +18,9 @@ from payrisk.operators import models as ML
 from payrisk.operators.smote import smote_nc
 from payrisk.operators.splitting import stratified_folds
 from payrisk.operators.tuning import cross_validate, draw_settings
-from payrisk.plans.common import current_decision
+from typing import Optional
+
+from payrisk.plans.common import Decision, current_decision
 from payrisk.plans.preparation import SEED, engineered, split_table, tuning_sample_frame
 from payrisk.roles import CATEGORICAL, TARGET
 from payrisk.session import data_key, work_dir
@@ -113,13 +115,13 @@ def smote_nc_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     return syn.select(F.array(*prep.numeric_cols()).alias("features"), *CATEGORICAL)
 
 
-def decision_bundle(spark: SparkSession, data_dir: str) -> Bundle:
-    """The bundle named by the decision in force, fitted from its recorded setting if absent.
+def decision_bundle(spark: SparkSession, data_dir: str, decision: Optional[Decision] = None) -> Bundle:
+    """The bundle named by a decision (default: the one in force), fitted if absent.
 
     The decision records the model, strategy, tuned hyperparameters and seed;
     refitting them on the training split reproduces the frozen model.
     """
-    d = current_decision(spark, data_dir)
+    d = decision or current_decision(spark, data_dir)
     path = models_dir(spark, data_dir, d.model_path)
     if not bundle_exists(spark, path):
         algorithm, strategy = ML.MODEL_NAMES[d.selected_model]
@@ -135,6 +137,10 @@ def decision_bundle(spark: SparkSession, data_dir: str) -> Bundle:
     return load_bundle(spark, path)
 
 
+def bundle_path(spark: SparkSession, data_dir: str, decision: Decision) -> str:
+    return models_dir(spark, data_dir, decision.model_path)
+
+
 def score_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score engineered payments with the frozen bundle and flag alerts at its threshold."""
     d = current_decision(spark, data_dir)
