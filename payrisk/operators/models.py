@@ -15,6 +15,7 @@ only while fitting, never at scoring.
 from __future__ import annotations
 
 import json
+import math
 import time
 from dataclasses import dataclass
 from typing import Dict, List, Optional
@@ -44,6 +45,15 @@ MODEL_NAMES = {
 # Decision model names of tree ensembles (explained with TreeSHAP).
 ML_TREE_PREFIXES = ("forest", "boost")
 MAX_DEPTH = 30  # MLlib's deepest tree; stands in for "unlimited" depth.
+# Rows per partition for fitting: iterative learners launch jobs per iteration,
+# so partitions are sized by data volume (about 200 MB of encoded rows each),
+# not by the shuffle width of the plan that produced them.
+FIT_ROWS_PER_PARTITION = 500_000
+
+
+def sized_for_fit(df: DataFrame, rows: int) -> DataFrame:
+    parts = max(1, math.ceil(rows / FIT_ROWS_PER_PARTITION))
+    return df.coalesce(parts)
 
 
 def _lit(v: float) -> str:
@@ -169,7 +179,7 @@ def with_weights(train: DataFrame, algorithm: str, target: str = TARGET):
     else:
         w0, w1 = (n / (2.0 * n0) if n0 else 0.0), (n / (2.0 * n1) if n1 else 0.0)
     w = F.when(F.col(target) == 1, F.lit(w1)).otherwise(F.lit(w0))
-    return train.withColumn("w", w), n0 * w0 + n1 * w1
+    return train.withColumn("w", w), n0 * w0 + n1 * w1, n
 
 
 @dataclass
@@ -190,9 +200,9 @@ def fit_candidate(train: DataFrame, algorithm: str, strategy: str, params: dict,
     prep = fit_prep(train, scale)
     num_sql, oh_sql, assembler = prep.stages()
     if strategy == "class_weight":
-        rows, wsum = with_weights(train, algorithm)
+        rows, wsum, n = with_weights(train, algorithm)
         est = make_estimator(algorithm, params, seed, wsum, weighted=True)
-        fitted = est.fit(assembler.transform(oh_sql.transform(num_sql.transform(rows))))
+        fitted = est.fit(sized_for_fit(assembler.transform(oh_sql.transform(num_sql.transform(rows))), n))
     elif strategy == "smotenc":
         from payrisk.operators.smote import smote_nc
 
@@ -201,7 +211,7 @@ def fit_candidate(train: DataFrame, algorithm: str, strategy: str, params: dict,
         rows = prepared.unionByName(synthetic.withColumn(TARGET, F.lit(1)))
         n = rows.count()
         est = make_estimator(algorithm, params, seed, float(n), weighted=False)
-        fitted = est.fit(assembler.transform(oh_sql.transform(rows)))
+        fitted = est.fit(sized_for_fit(assembler.transform(oh_sql.transform(rows)), n))
     else:
         raise ValueError(f"unknown strategy {strategy}")
     model = PipelineModel(stages=[num_sql, oh_sql, assembler, fitted])
