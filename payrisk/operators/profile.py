@@ -61,6 +61,30 @@ def dataset_shape(df: DataFrame, expected: Sequence[str] = EXPECTED_COLUMNS) ->
     )
 
 
+def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Exact distinct non-null values per column from one stacked aggregate.
+
+    Values are stacked as (column_name, number, text) and grouped, which
+    combines repeats map-side; a second small aggregate counts per column.
+    Mixing exact distinct counts with other aggregates in one ``agg`` would
+    make Spark evaluate every other aggregate per expanded group instead.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    cells = F.array(*[
+        F.struct(
+            F.lit(c).alias("column_name"),
+            (F.col(c).cast("double") if isinstance(types[c], NumericType) else F.lit(None).cast("double")).alias("num"),
+            (F.lit(None).cast("string") if isinstance(types[c], NumericType) else F.col(c).cast("string")).alias("txt"),
+        )
+        for c in columns
+    ])
+    stacked = df.select(F.inline(cells)).where(F.col("num").isNotNull() | F.col("txt").isNotNull())
+    per_value = stacked.groupBy("column_name", "num", "txt").agg(F.count(F.lit(1)).alias("_c"))
+    counted = per_value.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(counted, "column_name", "left").fillna(0, ["distinct_values"])
+
+
 def profile_columns(df: DataFrame, columns: Sequence[str], exact: bool = True) -> DataFrame:
     """Per column: type, missing count and %, distinct values, numeric summary.
 
@@ -72,9 +96,7 @@ def profile_columns(df: DataFrame, columns: Sequence[str], exact: bool = True) -
     for i, c in enumerate(columns):
         col = F.col(c)
         aggs.append(count_if(col.isNull()).alias(f"_miss{i}"))
-        if exact:
-            aggs.append(F.count_distinct(col).alias(f"_dist{i}"))
-        else:
+        if not exact:
             aggs.append(F.approx_count_distinct(col, APPROX_RSD).alias(f"_dist{i}"))
         if isinstance(types[c], NumericType):
             x = col.cast("double")
@@ -90,14 +112,18 @@ def profile_columns(df: DataFrame, columns: Sequence[str], exact: bool = True) -
     rows = []
     for i, c in enumerate(columns):
         numeric = isinstance(types[c], NumericType)
-        stat = (lambda s: F.col(f"_{s}{i}")) if numeric else (lambda s: nul)
+        stat = (lambda s, i=i: F.col(f"_{s}{i}")) if numeric else (lambda s: nul)
         rows.append((
             F.lit(c), F.lit(types[c].simpleString()), F.col(f"_miss{i}"),
             F.round(F.when(F.col("_n") > 0, 100.0 * F.col(f"_miss{i}") / F.col("_n")).otherwise(0.0), 6),
-            F.col(f"_dist{i}").cast("bigint"),
+            (F.col(f"_dist{i}") if not exact else F.lit(0)).cast("bigint"),
             stat("min"), stat("max"), stat("mean"), stat("med"), stat("std"),
         ))
-    return wide.select(F.inline(rows_of(names, rows)))
+    out = wide.select(F.inline(rows_of(names, rows)))
+    if not exact:
+        return out
+    dist = distinct_counts(df, columns)
+    return out.drop("distinct_values").join(dist, "column_name").select(*names)
 
 
 def duplicate_counts(df: DataFrame, columns: Sequence[str], ignore: str = "step") -> DataFrame:

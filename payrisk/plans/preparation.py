@@ -17,7 +17,9 @@ from payrisk.operators import preprocess as T
 from payrisk.operators import splitting as X
 from payrisk.operators.profile import check_schema
 from payrisk.roles import CATEGORICAL, NUMERIC_FEATURES, TARGET
-from payrisk.sources.tables import read_payments
+from payrisk.session import data_key, work_dir
+from payrisk.sources.files import write_stage
+from payrisk.sources.tables import read_payments, table_path
 
 SEED = 42
 
@@ -37,6 +39,32 @@ def split_table(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFra
     return X.stratified_split(engineered(spark, data_dir), TARGET, seed)
 
 
+def split_stage(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """The split table written once per dataset and seed, partitioned by ``split``.
+
+    Jobs that read the split many times (fits, folds, explanations) read this
+    table instead of recomputing the ranking; a filter on ``split`` prunes to
+    one partition folder, and the written table cuts the lineage. The folder
+    name carries the payments file's size and modification time, so new data
+    gets a new split.
+    """
+    path = work_dir(spark, "stages", data_key(data_dir), fingerprint(spark, table_path(data_dir, "payments")), f"splits-{seed}")
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
+        write_stage(split_table(spark, data_dir, seed), path, partition_by=["split"])
+    return spark.read.parquet(path)
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    total, newest = 0, 0
+    for st in fs.listStatus(p):
+        total += st.getLen()
+        newest = max(newest, st.getModificationTime())
+    return f"{total}-{newest}"
+
+
 def train_rows(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     return split_table(spark, data_dir, seed).where(F.col("split") == "train")
 
@@ -81,8 +109,9 @@ def split_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.split_integrity(eng, X.stratified_split(eng, TARGET, SEED))
 
 
-def tuning_sample_frame(spark: SparkSession, data_dir: str, n: int = 250_000) -> DataFrame:
-    return X.sample_keep_positives(train_rows(spark, data_dir), n, SEED, TARGET, purpose="tuning")
+def tuning_sample_frame(spark: SparkSession, data_dir: str, n: int = 250_000, train: DataFrame = None) -> DataFrame:
+    rows = train if train is not None else train_rows(spark, data_dir)
+    return X.sample_keep_positives(rows, n, SEED, TARGET, purpose="tuning")
 
 
 def tuning_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from payrisk.operators.tuning import cross_validate, draw_settings
 from typing import Optional
 
 from payrisk.plans.common import Decision, current_decision
-from payrisk.plans.preparation import SEED, engineered, split_table, tuning_sample_frame
+from payrisk.plans.preparation import SEED, engineered, split_stage, tuning_sample_frame
 from payrisk.roles import CATEGORICAL, TARGET
 from payrisk.session import data_key, work_dir
 from payrisk.sources.bundle import Bundle, bundle_exists, load_bundle, save_bundle
@@ -32,7 +32,7 @@ def models_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
 
 
 def _splits(spark, data_dir):
-    split = split_table(spark, data_dir).persist()
+    split = split_stage(spark, data_dir)
     return split.where(F.col("split") == "train"), split.where(F.col("split") == "validation"), split
 
 
@@ -69,8 +69,8 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_search(spark: SparkSession, data_dir: str, algorithm: str, strategy: str,
                   n_iter: int = 6, folds: int = 3) -> DataFrame:
-    sample = tuning_sample_frame(spark, data_dir)
-    folded = stratified_folds(sample, folds, SEED)
+    train = split_stage(spark, data_dir).where(F.col("split") == "train")
+    folded = stratified_folds(tuning_sample_frame(spark, data_dir, train=train), folds, SEED)
     return cross_validate(folded, algorithm, strategy, draw_settings(algorithm, n_iter, SEED), folds, SEED)
 
 
@@ -82,7 +82,7 @@ def random_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_candidate_models(spark: SparkSession, data_dir: str, n_iter: int = 6, folds: int = 3) -> DataFrame:
     """Tune, refit and validate all six candidates (three learners x two strategies)."""
     train, validation, _ = _splits(spark, data_dir)
-    sample = tuning_sample_frame(spark, data_dir)
+    sample = tuning_sample_frame(spark, data_dir, train=train)
     folded = stratified_folds(sample, folds, SEED).persist()
     rows = []
     for algorithm in ML.ALGORITHMS:
@@ -107,7 +107,7 @@ def train_candidate_models(spark: SparkSession, data_dir: str, n_iter: int = 6,
 
 def smote_nc_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synthetic training positives (imputed, standardised numerics; voted nominals)."""
-    train = split_table(spark, data_dir).where(F.col("split") == "train")
+    train = split_stage(spark, data_dir).where(F.col("split") == "train")
     prep = ML.fit_prep(train, scale=True)
     num_sql, _, _ = prep.stages()
     prepared = num_sql.transform(train).select("row_id", *prep.numeric_cols(), *CATEGORICAL, TARGET)
@@ -126,7 +126,7 @@ def decision_bundle(spark: SparkSession, data_dir: str, decision: Optional[Decis
     if not bundle_exists(spark, path):
         algorithm, strategy = ML.MODEL_NAMES[d.selected_model]
         params = json.loads(d.tuned_hyperparameters)
-        train = split_table(spark, data_dir, d.random_state).where(F.col("split") == "train")
+        train = split_stage(spark, data_dir, d.random_state).where(F.col("split") == "train")
         fitted = ML.fit_candidate(train, algorithm, strategy, params, d.random_state)
         decision = {
             "decision_id": d.decision_id, "selected_model": d.selected_model,
