@@ -206,9 +206,10 @@ def fit_candidate(train: DataFrame, algorithm: str, strategy: str, params: dict,
     elif strategy == "smotenc":
         from payrisk.operators.smote import smote_nc
 
-        prepared = num_sql.transform(train).select(*prep.numeric_cols(), *CATEGORICAL, TARGET)
+        # The row identity drives SMOTENC's seeded draws, so it stays until resampling is done.
+        prepared = num_sql.transform(train).select("row_id", *prep.numeric_cols(), *CATEGORICAL, TARGET)
         synthetic = smote_nc(prepared, prep.numeric_cols(), list(CATEGORICAL), ratio=smote_ratio, k=k, seed=seed)
-        rows = prepared.unionByName(synthetic.withColumn(TARGET, F.lit(1)))
+        rows = prepared.drop("row_id").unionByName(synthetic.withColumn(TARGET, F.lit(1)))
         n = rows.count()
         est = make_estimator(algorithm, params, seed, float(n), weighted=False)
         fitted = est.fit(sized_for_fit(assembler.transform(oh_sql.transform(rows)), n))

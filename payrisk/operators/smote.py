@@ -114,7 +114,7 @@ def smote_nc(
     no rows when the ratio is already met.
     """
     if id_col not in rows.columns:
-        rows = rows.withColumn(id_col, F.monotonically_increasing_id())
+        raise ValueError(f"SMOTENC needs a stable row identity column {id_col!r}")
     counts = {r[0]: r[1] for r in rows.groupBy(target).count().collect()}
     pos, neg = int(counts.get(1, 0)), int(counts.get(0, 0))
     need = synthetic_target(neg, ratio) - pos
