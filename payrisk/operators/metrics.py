@@ -71,43 +71,43 @@ def cumulative_counts(scored: DataFrame, keys: Sequence[str], score: str = SCORE
 
 
 @grouped
-def average_precision(scored: DataFrame, keys: Sequence[str], score: str = SCORE) -> DataFrame:
-    """Non-interpolated average precision per group.
-
-    AP = sum over distinct scores v (descending) of (R(v) - R(prev)) * P(v).
-    The recall step at v is pos_v / P, so AP = sum(pos_v * precision_v) / P.
-    Null when the group has no positive.
+def curve_metrics(scored: DataFrame, keys: Sequence[str], score: str = SCORE) -> DataFrame:
+    """Average precision and ROC-AUC per group from one table of counts per score.
+
+    AP = sum over distinct scores v (descending) of (R(v) - R(prev)) * P(v);
+    the recall step at v is pos_v / P, so AP = sum(pos_v * precision_v) / P,
+    null without positives. ROC-AUC counts, for each distinct score, its
+    negatives against the positives above it plus half its own positives:
+    AUC = sum(neg_v * (pos_above_v + pos_v / 2)) / (P N), null when a class
+    is absent.
     """
     keys = list(keys)
     cum = cumulative_counts(scored, keys, score)
     prec = F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
-    return cum.groupBy(*keys).agg(
-        (F.sum("pos") + F.sum("neg")).cast("bigint").alias("rows"),
-        F.sum("pos").cast("bigint").alias("positives"),
-        F.try_divide(F.sum(F.col("pos") * prec), F.sum("pos")).alias("average_precision"),
-    )
-
-
-@grouped
-def roc_auc(scored: DataFrame, keys: Sequence[str], score: str = SCORE) -> DataFrame:
-    """Area under the ROC curve per group, ties counting one half.
-
-    For each distinct score, its negatives beat nothing above them and tie
-    with its own positives: AUC = sum(neg_v * (pos_above_v + pos_v / 2)) / (P N).
-    """
-    keys = list(keys)
-    cum = cumulative_counts(scored, keys, score)
     above = F.col("cum_pos") - F.col("pos")
     agg = cum.groupBy(*keys).agg(
         F.sum("pos").cast("bigint").alias("positives"),
         F.sum("neg").cast("bigint").alias("negatives"),
+        F.try_divide(F.sum(F.col("pos") * prec), F.sum("pos")).alias("average_precision"),
         F.sum(F.col("neg") * (above + F.col("pos") / 2.0)).alias("_wins"),
     )
     auc = F.when(
         (F.col("positives") > 0) & (F.col("negatives") > 0),
         F.col("_wins") / (F.col("positives").cast("double") * F.col("negatives")),
     )
-    return agg.withColumn("roc_auc", auc).drop("_wins")
+    return agg.withColumn("roc_auc", auc).withColumn("rows", F.col("positives") + F.col("negatives")).drop("_wins")
+
+
+@grouped
+def average_precision(scored: DataFrame, keys: Sequence[str], score: str = SCORE) -> DataFrame:
+    """Non-interpolated average precision per group (see ``curve_metrics``)."""
+    return curve_metrics(scored, keys, score).select(*keys, "rows", "positives", "average_precision")
+
+
+@grouped
+def roc_auc(scored: DataFrame, keys: Sequence[str], score: str = SCORE) -> DataFrame:
+    """Area under the ROC curve per group, ties counting one half."""
+    return curve_metrics(scored, keys, score).select(*keys, "positives", "negatives", "roc_auc")
 
 
 @grouped
@@ -251,9 +251,8 @@ def evaluate(scored: DataFrame, keys: Sequence[str], threshold: float = 0.5, sco
     """The full metric record per group at one threshold."""
     keys = list(keys)
     conf = with_rates(confusion_sweep(scored, keys, [threshold], score))
-    ap = average_precision(scored, keys, score).select(*keys, F.col("average_precision").alias("pr_auc"))
-    auc = roc_auc(scored, keys, score).select(*keys, "roc_auc")
-    out = conf.join(ap, keys, "left").join(auc, keys, "left")
+    curves = curve_metrics(scored, keys, score).select(*keys, F.col("average_precision").alias("pr_auc"), "roc_auc")
+    out = conf.join(curves, keys, "left")
     return out.select(
         *keys, "threshold", "accuracy", "precision", "recall", "f1_score", "pr_auc", "roc_auc",
         "true_positives", "false_positives", "false_negatives", "true_negatives",

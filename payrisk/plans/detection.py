@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from payrisk.operators import models as ML
 from payrisk.operators import profile as P
 from payrisk.operators import splitting as S
 from payrisk.operators.scoring import label_outcomes, risk_band
-from payrisk.operators.tuning import cross_validate, draw_settings
+from payrisk.operators.tuning import best_setting, draw_settings, search_many
 from payrisk.plans.preparation import SEED
 from payrisk.roles import MODEL_INPUTS, ROW_ID, TARGET
 from payrisk.session import data_key, work_dir
@@ -89,19 +90,21 @@ def run_detection(spark: SparkSession, data_dir: str, n_iter: int = 6, folds: in
     validation = split.where(F.col("split") == "validation")
     t = time.time()
     sample = S.sample_keep_positives(train, 250_000, SEED, TARGET, purpose="tuning")
-    folded = S.stratified_folds(sample, folds, SEED).persist()
-    val_scores, records, fitted = [], [], {}
-    for algorithm in algorithms:
-        settings = draw_settings(algorithm, n_iter, SEED)
-        for strategy in strategies:
-            best = cross_validate(folded, algorithm, strategy, settings, folds, SEED).where("rank = 1").first()
-            params = json.loads(best["params"])
-            cand = ML.fit_candidate(train, algorithm, strategy, params, SEED)
-            name = f"{algorithm}_{strategy}"
+    folded = S.stratified_folds(sample, folds, SEED)
+    specs = [(a, s) for a in algorithms for s in strategies]
+    settings = {a: draw_settings(a, n_iter, SEED) for a in algorithms}
+    searched = search_many(folded, specs, settings, folds, SEED)
+    fitted = {}
+
+    def refit(spec):
+        algorithm, strategy = spec
+        best = best_setting(searched[spec])
+        return f"{algorithm}_{strategy}", ML.fit_candidate(train, algorithm, strategy, json.loads(best[1]), SEED)
+
+    with ThreadPoolExecutor(max_workers=len(specs)) as pool:
+        for name, cand in pool.map(refit, specs):
             fitted[name] = cand
-            records.append((name, algorithm, strategy, best["params"], best["mean_score"]))
-            val_scores.append(ML.score(cand.model, validation).withColumn("model_name", F.lit(name)))
-    folded.unpersist()
+    val_scores = [ML.score(c.model, validation).withColumn("model_name", F.lit(n)) for n, c in fitted.items()]
     scores = val_scores[0]
     for v in val_scores[1:]:
         scores = scores.unionByName(v)

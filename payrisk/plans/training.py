@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from payrisk.operators import metrics as M
 from payrisk.operators import models as ML
 from payrisk.operators.smote import smote_nc
 from payrisk.operators.splitting import stratified_folds
-from payrisk.operators.tuning import cross_validate, draw_settings
+from payrisk.operators.tuning import best_setting, cross_validate, draw_settings, search_many
 from typing import Optional
 
 from payrisk.plans.common import Decision, current_decision
@@ -80,24 +81,34 @@ def random_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_candidate_models(spark: SparkSession, data_dir: str, n_iter: int = 6, folds: int = 3) -> DataFrame:
-    """Tune, refit and validate all six candidates (three learners x two strategies)."""
+    """Tune, refit and validate all six candidates (three learners x two strategies).
+
+    All fold fits of all candidates share one pool; the six refits on the
+    full training split share it too.
+    """
     train, validation, _ = _splits(spark, data_dir)
     sample = tuning_sample_frame(spark, data_dir, train=train)
-    folded = stratified_folds(sample, folds, SEED).persist()
-    rows = []
-    for algorithm in ML.ALGORITHMS:
-        settings = draw_settings(algorithm, n_iter, SEED)
-        for strategy in ML.STRATEGIES:
-            start = time.time()
-            cv = cross_validate(folded, algorithm, strategy, settings, folds, SEED).where("rank = 1").first()
-            best = json.loads(cv["params"])
-            fitted = ML.fit_candidate(train, algorithm, strategy, best, SEED)
-            name = f"{algorithm}_{strategy}"
-            fitted.model.write().overwrite().save(models_dir(spark, data_dir, "candidates", name))
-            s = ML.score(fitted.model, validation).select(F.col(TARGET).alias("y"), "risk_score")
-            ev = M.evaluate(s, [], 0.5).first()
-            rows.append((name, algorithm, strategy, cv["params"], cv["mean_score"], ev["pr_auc"], ev["f1_score"], time.time() - start))
-    folded.unpersist()
+    folded = stratified_folds(sample, folds, SEED)
+    specs = [(a, s) for a in ML.ALGORITHMS for s in ML.STRATEGIES]
+    settings = {a: draw_settings(a, n_iter, SEED) for a in ML.ALGORITHMS}
+    started = time.time()
+    searched = search_many(folded, specs, settings, folds, SEED)
+    search_seconds = time.time() - started
+    best = {spec: best_setting(rows) for spec, rows in searched.items()}
+
+    def refit(spec):
+        algorithm, strategy = spec
+        t = time.time()
+        fitted = ML.fit_candidate(train, algorithm, strategy, json.loads(best[spec][1]), SEED)
+        name = f"{algorithm}_{strategy}"
+        fitted.model.write().overwrite().save(models_dir(spark, data_dir, "candidates", name))
+        s = ML.score(fitted.model, validation).select(F.col(TARGET).alias("y"), "risk_score")
+        ev = M.evaluate(s, [], 0.5).first()
+        return (name, algorithm, strategy, best[spec][1], best[spec][-1], ev["pr_auc"], ev["f1_score"],
+                search_seconds / len(specs) + time.time() - t)
+
+    with ThreadPoolExecutor(max_workers=len(specs)) as pool:
+        rows = list(pool.map(refit, specs))
     return spark.createDataFrame(
         rows,
         "model_name string, algorithm string, imbalance_strategy string, best_params string, "
