@@ -117,3 +117,25 @@ def running_totals_desc(
     out = d.join(offs, keys + ["_bucket"])
     out = out.withColumns({f"cum_{v}": F.col(f"_off_{v}") + F.sum(v).over(w) for v in values})
     return out.drop("_bucket", *[f"_off_{v}" for v in values])
+
+
+def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str, buckets: int = 256) -> DataFrame:
+    """Add ``out_col``: the max of ``value_col`` over all rows earlier in ``order_col`` order.
+
+    Rows are cut into ``order_col`` ranges at approximate quantiles; each
+    range's maximum is a tiny table whose running maximum gives the carry-in,
+    and a window runs only within a range.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    # At most buckets - 1 cut points: a small aggregate, used as parameters.
+    cuts = df.agg(F.percentile_approx(order_col, probs, 10_000)).first()[0] or []
+    arr = F.array(*[F.lit(c) for c in sorted(set(cuts))]) if cuts else F.array().cast("array<long>")
+    d = df.withColumn("_rb", F.size(F.filter(arr, lambda c: c <= F.col(order_col))))
+    per = d.groupBy("_rb").agg(F.max(value_col).alias("_bmax"))
+    carry = per.select("_rb", F.max("_bmax").over(Window.orderBy("_rb").rowsBetween(UNBOUNDED, -1)).alias("_carry"))
+    w = Window.partitionBy("_rb").orderBy(order_col).rowsBetween(UNBOUNDED, -1)
+    out = d.join(carry, "_rb").withColumn("_inner", F.max(value_col).over(w))
+    best = F.when(F.col("_carry").isNull(), F.col("_inner")).when(F.col("_inner").isNull(), F.col("_carry")).otherwise(
+        F.greatest("_carry", "_inner")
+    )
+    return out.withColumn(out_col, best).drop("_rb", "_carry", "_inner")

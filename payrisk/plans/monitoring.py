@@ -61,3 +61,23 @@ def account_concentration(spark: SparkSession, data_dir: str, top: int = 10) ->
         "role", "account_rank", "account", "payments",
         (100.0 * F.col("payments") / F.col("_total")).alias("share_percent"), "positives",
     )
+
+
+def late_arrivals(spark: SparkSession, data_dir: str, days: int = 14, year: int = 2026) -> DataFrame:
+    """Payments dated more than ``days`` before the latest payment that arrived earlier.
+
+    Arrival order is ``row_id`` order; the payment date is built from month and
+    day of month in ``year`` (the table has no year column). The running
+    maximum of earlier dates is computed over ``row_id`` ranges, so no window
+    spans the table. Late rows need re-scoring and can distort time-based
+    monitoring.
+    """
+    from payrisk.functions.ordering import running_max_before
+
+    pay = read_payments(spark, data_dir, ["row_id", "month", "day_of_month"])
+    d = pay.where(F.col("month").isNotNull() & F.col("day_of_month").isNotNull()).select(
+        "row_id", F.make_date(F.lit(year), F.col("month"), F.col("day_of_month")).alias("payment_date")
+    )
+    m = running_max_before(d, "row_id", "payment_date", "latest_earlier_date")
+    gap = F.datediff("latest_earlier_date", "payment_date")
+    return m.where(gap > days).select("row_id", "payment_date", "latest_earlier_date", gap.alias("days_before"))
