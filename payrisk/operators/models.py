@@ -116,6 +116,10 @@ class FeaturePrep:
 
 
 def fit_prep(train: DataFrame, scale: bool) -> FeaturePrep:
+    from payrisk.operators.cleaning import assert_no_leakage
+
+    # The model input is built from these columns only; none may leak the label.
+    assert_no_leakage(list(NUMERIC_FEATURES) + list(CATEGORICAL))
     enc = fit_encoding(train, NUMERIC_FEATURES, CATEGORICAL)
     if not scale:
         return FeaturePrep(enc)
