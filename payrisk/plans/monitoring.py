@@ -81,3 +81,24 @@ def late_arrivals(spark: SparkSession, data_dir: str, days: int = 14, year: int
     m = running_max_before(d, "row_id", "payment_date", "latest_earlier_date")
     gap = F.datediff("latest_earlier_date", "payment_date")
     return m.where(gap > days).select("row_id", "payment_date", "latest_earlier_date", gap.alias("days_before"))
+
+
+def threshold_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The F1-best grid threshold per model, held-out set and payment month.
+
+    One frozen threshold is trusted for every month; when the best threshold
+    moves much between months, or F1 drops in some, the threshold should be
+    revisited before it is used on new data. Rows without a month are left
+    out. The sweep is the same bucketed aggregate as the set-level sweep, with
+    the month as one more group key, so no group's rows meet in one task.
+    """
+    from payrisk.operators import metrics as M
+
+    keys = ["model_name", "eval_set", "month"]
+    s = scored(spark, data_dir, extra=["month"]).where(F.col("month").isNotNull())
+    best = M.best_threshold(M.threshold_sweep(s, keys), keys)
+    return best.select(
+        *keys, F.col("rows").cast("bigint").alias("rows"),
+        (F.col("true_positives") + F.col("false_negatives")).cast("bigint").alias("positives"),
+        "threshold", "precision", "recall", "f1_score", "alerts",
+    )
