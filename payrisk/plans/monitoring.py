@@ -101,3 +101,25 @@ def threshold_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("true_positives") + F.col("false_negatives")).cast("bigint").alias("positives"),
         "threshold", "precision", "recall", "f1_score", "alerts",
     )
+
+
+CALIBRATION_BINS = 10
+
+
+def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score against observed positive rate per model, held-out set and score bin.
+
+    Ten equal bins over [0, 1] (1.0 in the last); empty bins are absent. Where
+    the mean score and the observed rate part, scores should not be read as
+    probabilities (resampled and weighted fits shift them upward).
+    """
+    s = scored(spark, data_dir)
+    b = F.least(F.floor(F.col("risk_score") * CALIBRATION_BINS), F.lit(CALIBRATION_BINS - 1)).cast("int")
+    g = s.groupBy("model_name", "eval_set", b.alias("score_bin")).agg(
+        F.count(F.lit(1)).alias("rows"), count_if(F.col("y") == 1).alias("positives"),
+        F.avg("risk_score").alias("mean_score"),
+    )
+    return g.select(
+        "model_name", "eval_set", "score_bin", "rows", "positives", "mean_score",
+        (F.col("positives") / F.col("rows")).alias("observed_rate"),
+    )

@@ -126,3 +126,28 @@ def reviewer_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 def outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     d = current_decision(spark, data_dir)
     return test_scored(spark, data_dir, d, extra=()).groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
+
+
+def typology_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per laundering typology on test rows: cases caught and missed at the frozen threshold.
+
+    The typology is a leaking column, so it never reaches a model; here it
+    only labels test outcomes after scoring, to show which schemes slip
+    through the alert queue. Rows without a typology form their own group.
+    """
+    d = current_decision(spark, data_dir)
+    s = scored(spark, data_dir, extra=["laundering_typology"], model=d.selected_model, eval_set="test")
+    alert = F.col("risk_score") >= F.lit(float(d.selected_threshold))
+    y = F.col("y")
+    g = s.groupBy("laundering_typology").agg(
+        F.count(F.lit(1)).alias("test_rows"),
+        count_if(y == 1).alias("positives"),
+        count_if(alert & (y == 1)).alias("caught"),
+        count_if(~alert & (y == 1)).alias("missed"),
+        count_if(alert & (y == 0)).alias("false_alarms"),
+    )
+    return g.select(
+        "laundering_typology", "test_rows", "positives", "caught", "missed", "false_alarms",
+        F.round(ratio_or_zero(F.col("caught"), F.col("positives")), 6).alias("recall"),
+        F.round(100.0 * (F.col("caught") + F.col("false_alarms")) / F.col("test_rows"), 4).alias("alert_rate_percent"),
+    )
