@@ -81,34 +81,43 @@ def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     stacked = df.select(F.inline(cells)).where(F.col("num").isNotNull() | F.col("txt").isNotNull())
     per_value = stacked.groupBy("column_name", "num", "txt").agg(F.count(F.lit(1)).alias("_c"))
     counted = per_value.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    return names.join(counted, "column_name", "left").fillna(0, ["distinct_values"])
+    # One row per profiled column: a bound set by the schema, not the data.
+    return _column_table(df, columns).drop("data_type").join(
+        F.broadcast(counted), "column_name", "left"
+    ).fillna(0, ["distinct_values"])
+
+
+def _column_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(column_name, data_type) of ``columns`` as a literal table (no scan, no Python rows)."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    rows = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.lit(types[c].simpleString()).alias("data_type")) for c in columns
+    ])
+    return df.sparkSession.range(1).select(F.inline(rows))
 
 
 def profile_columns(df: DataFrame, columns: Sequence[str], exact: bool = True) -> DataFrame:
     """Per column: type, missing count and %, distinct values, numeric summary.
 
     ``exact=False`` swaps the distinct count for HyperLogLog++ and the median
-    for an approximate one whose rank is within n / 10,000 of the middle.
+    for an approximate one whose rank is within n / 10,000 of the middle
+    (see ``_approx_profile``).
     """
+    if not exact:
+        return _approx_profile(df, columns)
     types = {f.name: f.dataType for f in df.schema.fields}
     aggs = [F.count(F.lit(1)).alias("_n")]
     for i, c in enumerate(columns):
         col = F.col(c)
         aggs.append(count_if(col.isNull()).alias(f"_miss{i}"))
-        if not exact:
-            aggs.append(F.approx_count_distinct(col, APPROX_RSD).alias(f"_dist{i}"))
         if isinstance(types[c], NumericType):
             x = col.cast("double")
             aggs += [
                 F.min(x).alias(f"_min{i}"), F.max(x).alias(f"_max{i}"), F.avg(x).alias(f"_mean{i}"),
-                (F.median(x) if exact else F.percentile_approx(x, 0.5, APPROX_ACCURACY)).alias(f"_med{i}"),
-                F.stddev_samp(x).alias(f"_std{i}"),
+                F.median(x).alias(f"_med{i}"), F.stddev_samp(x).alias(f"_std{i}"),
             ]
     wide = df.agg(*aggs)
     nul = F.lit(None).cast("double")
-    names = ["column_name", "data_type", "missing_count", "missing_percent", "distinct_values",
-             "min", "max", "mean", "median", "std"]
     rows = []
     for i, c in enumerate(columns):
         numeric = isinstance(types[c], NumericType)
@@ -116,14 +125,61 @@ def profile_columns(df: DataFrame, columns: Sequence[str], exact: bool = True) -
         rows.append((
             F.lit(c), F.lit(types[c].simpleString()), F.col(f"_miss{i}"),
             F.round(F.when(F.col("_n") > 0, 100.0 * F.col(f"_miss{i}") / F.col("_n")).otherwise(0.0), 6),
-            (F.col(f"_dist{i}") if not exact else F.lit(0)).cast("bigint"),
             stat("min"), stat("max"), stat("mean"), stat("med"), stat("std"),
         ))
+    names = ["column_name", "data_type", "missing_count", "missing_percent",
+             "min", "max", "mean", "median", "std"]
     out = wide.select(F.inline(rows_of(names, rows)))
-    if not exact:
-        return out
     dist = distinct_counts(df, columns)
-    return out.drop("distinct_values").join(dist, "column_name").select(*names)
+    return out.join(dist, "column_name").select(*PROFILE_COLUMNS)
+
+
+PROFILE_COLUMNS = ["column_name", "data_type", "missing_count", "missing_percent", "distinct_values",
+                   "min", "max", "mean", "median", "std"]
+
+
+def _approx_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The profile with HyperLogLog++ distinct counts and approximate medians, in one scan.
+
+    Cells are stacked as (column_name, number, text) and every statistic is
+    grouped by column name, so the plan holds one sketch of each kind however
+    many columns there are (a sketch per column in one wide aggregate makes a
+    plan whose size grows with columns x sketch registers). The few groups
+    combine map-side, so only one partial row per column and task is shuffled.
+    Distinct values are counted on a 64-bit hash of the cell, with -0.0 read
+    as 0.0 as grouping does.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    cells = F.array(*[
+        F.struct(
+            F.lit(c).alias("column_name"),
+            (F.col(c).cast("double") if isinstance(types[c], NumericType) else F.lit(None).cast("double")).alias("num"),
+            (F.lit(None).cast("string") if isinstance(types[c], NumericType) else F.col(c).cast("string")).alias("txt"),
+        )
+        for c in columns
+    ])
+    num, txt = F.col("num"), F.col("txt")
+    key = (
+        F.when(num.isNotNull(), F.xxhash64(F.when(num == 0.0, F.lit(0.0)).otherwise(num)))
+        .when(txt.isNotNull(), F.xxhash64(txt))
+    )
+    stacked = df.select(F.inline(cells))
+    g = stacked.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("_n"),
+        count_if(num.isNull() & txt.isNull()).alias("missing_count"),
+        F.approx_count_distinct(key, APPROX_RSD).alias("distinct_values"),
+        F.min(num).alias("min"), F.max(num).alias("max"), F.avg(num).alias("mean"),
+        F.percentile_approx(num, 0.5, APPROX_ACCURACY).alias("median"),
+        F.stddev_samp(num).alias("std"),
+    )
+    pct = F.round(F.when(F.col("_n") > 0, 100.0 * F.col("missing_count") / F.col("_n")).otherwise(0.0), 6)
+    # One row per profiled column (a bound set by the schema); an empty table keeps its rows.
+    return _column_table(df, columns).join(F.broadcast(g), "column_name", "left").select(
+        "column_name", "data_type", F.coalesce("missing_count", F.lit(0)).cast("bigint").alias("missing_count"),
+        F.coalesce(pct, F.lit(0.0)).alias("missing_percent"),
+        F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
+        "min", "max", "mean", "median", "std",
+    )
 
 
 def duplicate_counts(df: DataFrame, columns: Sequence[str], ignore: str = "step") -> DataFrame:
