@@ -86,3 +86,12 @@ def rows_of(names, rows) -> Column:
     ``F.inline`` over it turns one aggregated row into several named rows.
     """
     return F.array(*[F.struct(*[c.alias(n) for n, c in zip(names, row)]) for row in rows])
+
+
+def literal_table(spark, name: str, values, type_name: str = "string"):
+    """A one-column table of ``values`` built from literals: no scan and no Python rows.
+
+    Joined to an aggregate, it keeps a row for every expected key, and its
+    size is known to the planner.
+    """
+    return spark.range(1).select(F.explode(F.array(*[F.lit(v).cast(type_name) for v in values])).alias(name))

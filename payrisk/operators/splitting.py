@@ -14,6 +14,7 @@ from typing import Dict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payrisk.functions.columns import literal_table
 from payrisk.functions.ordering import hash_bucket, hash_order, prefix_digits, ranked
 from payrisk.roles import ROW_ID, TARGET
 
@@ -104,7 +105,7 @@ def split_distribution(split: DataFrame, target: str = TARGET) -> DataFrame:
         F.count_if(F.col(target) == 0).alias("normal_transactions"),
         F.count_if(F.col(target) == 1).alias("laundering_transactions"),
     )
-    names = split.sparkSession.createDataFrame([(s,) for s in SPLITS], "split string")
+    names = literal_table(split.sparkSession, "split", SPLITS)
     g = names.join(g, "split", "left").fillna(0, ["rows", "normal_transactions", "laundering_transactions"])
     from pyspark.sql import Window
 

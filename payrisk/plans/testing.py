@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.functions.columns import count_if, ratio_or_zero, rows_of
+from payrisk.functions.columns import count_if, literal_table, ratio_or_zero, rows_of
 from payrisk.operators import metrics as M
 from payrisk.operators.scoring import label_outcomes
 from payrisk.plans.common import Decision, current_decision, scored
@@ -73,7 +73,7 @@ def generalisation_gap(spark: SparkSession, data_dir: str, tolerance: float = 0.
     ).select("eval_set", "m.metric", "m.value")
     val = long.where(F.col("eval_set") == "validation").select("metric", F.col("value").alias("validation"))
     test = long.where(F.col("eval_set") == "test").select("metric", F.col("value").alias("test"))
-    names = spark.createDataFrame([(m,) for m in metrics], "metric string")
+    names = literal_table(spark, "metric", metrics)
     out = names.join(val, "metric", "left").join(test, "metric", "left")
     gap = F.round(F.col("test") - F.col("validation"), 6)
     return out.select(
