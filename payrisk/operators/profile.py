@@ -123,7 +123,8 @@ def profile_columns(df: DataFrame, columns: Sequence[str], exact: bool = True) -
         numeric = isinstance(types[c], NumericType)
         stat = (lambda s, i=i: F.col(f"_{s}{i}")) if numeric else (lambda s: nul)
         rows.append((
-            F.lit(c), F.lit(types[c].simpleString()), F.col(f"_miss{i}"),
+            # A sum over no rows is NULL; an empty table has no missing cells.
+            F.lit(c), F.lit(types[c].simpleString()), F.coalesce(F.col(f"_miss{i}"), F.lit(0)).cast("bigint"),
             F.round(F.when(F.col("_n") > 0, 100.0 * F.col(f"_miss{i}") / F.col("_n")).otherwise(0.0), 6),
             stat("min"), stat("max"), stat("mean"), stat("med"), stat("std"),
         ))

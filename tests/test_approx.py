@@ -56,3 +56,15 @@ def test_describe_approx_keeps_exact_moments(spark, data_root):
         vals = [r[0] for r in pay.where(f"isMoneyLaundering = {label} and amount is not null").select("amount").collect()]
         for q, f in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
             assert _rank_ok(vals, a[f], q, max(1, math.ceil(0.001 * len(vals)))), (label, f)
+
+
+def test_profiles_keep_a_row_per_column_on_an_empty_table(spark):
+    from payrisk.operators.profile import profile_columns
+
+    empty = spark.createDataFrame([], "amount double, type string")
+    for exact in (True, False):
+        rows = {r["column_name"]: r for r in profile_columns(empty, ["amount", "type"], exact=exact).collect()}
+        assert set(rows) == {"amount", "type"}
+        for r in rows.values():
+            assert (r["missing_count"], r["distinct_values"], r["min"], r["median"]) == (0, 0, None, None)
+        assert rows["amount"]["data_type"] == "double" and rows["type"]["data_type"] == "string"
