@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 
 from payrisk.llm.staging import read, stage
 
-SPACE = " \t\n\x0b\f\r"
-SYMBOLS = "#*$%&|<>"
+WORD_BREAK = r"[ \t-\r]+"
 #: Cutoffs are multiples of 1 / GRID.
 GRID = 200
 
@@ -30,33 +29,33 @@ GRID = 200
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without its text, with the text's counts and shares added.
 
-    Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, n_upper and
-    n_marks (exclamation and question marks). A null or empty text has zeros.
+    Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and n_marks
+    (exclamation and question marks). Words are runs of anything but ASCII white
+    space; ``n_repeat_words`` counts words inside 3-word windows that occur twice or
+    more in the text. A null or empty text has zeros.
     """
     keep = [c for c in docs.columns if c != text]
     t = F.coalesce(F.col("_t"), F.lit(""))
-    bare = F.translate(t, SPACE, "")
-    lines = F.filter(F.split(t, "\n"), lambda x: F.length(F.translate(x, SPACE, "")) > 0)
+    lines = F.filter(F.split(t, "\n"), lambda x: x.rlike(r"[^ \t-\r]"))
     df = docs.select(*keep, F.col(text).alias("_t")).select(
         *keep,
-        F.length(bare).cast("long").alias("word_chars"),
-        _count_of(t, SYMBOLS).alias("n_symbols"),
-        _count_of(t, "!?").alias("n_marks"),
-        (F.length(t) - F.length(F.regexp_replace(t, r"\p{Lu}", ""))).cast("long").alias("n_upper"),
-        lines.alias("_lines"),
-        F.filter(F.split(t, r"[ \t-\r]+"), lambda w: w != "").alias("_w"),
+        _count_of(t, r"[#*$%&|<>]").alias("n_symbols"),
+        _count_of(t, r"[!?]").alias("n_marks"),
+        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+        F.array_remove(F.split(t, WORD_BREAK), "").alias("_w"),
     )
     df = df.select(
-        *keep, "word_chars", "n_symbols", "n_marks", "n_upper",
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
+        *keep, "n_symbols", "n_marks", "n_dup_lines",
         F.size("_w").cast("long").alias("n_words"),
+        F.length(F.array_join("_w", "")).cast("long").alias("word_chars"),
         _window_hashes("_w").alias("_g"),
     )
     return df.withColumn("n_repeat_words", _repeated_words("_g").cast("long")).drop("_g")
 
 
-def _count_of(text: Column, chars: str) -> Column:
-    return (F.length(text) - F.length(F.translate(text, chars, ""))).cast("long")
+def _count_of(text: Column, one: str) -> Column:
+    """How many characters match the class ``one``."""
+    return (F.length(text) - F.length(F.regexp_replace(text, one + "+", ""))).cast("long")
 
 
 def _window_hashes(words: str) -> Column:
@@ -68,23 +67,29 @@ def _window_hashes(words: str) -> Column:
     )
 
 
+def _let(value: str, name: str, body: str) -> str:
+    """SQL that evaluates ``value`` once and uses it by ``name`` in ``body``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def _repeated_words(hashes: str) -> Column:
     """Words covered by windows whose hash occurs twice or more.
 
-    Sorting (hash, position) puts equal windows side by side; each flagged
-    position then adds the part of its three words that the next one leaves.
+    Most texts have few repeated hashes or none. A 64-bit mask of these hashes'
+    last six bits leaves few windows to sort by (hash, position); sorting puts equal
+    windows side by side, and each repeated position then adds the part of its
+    three words that the one before it leaves.
     """
-    order = f"array_sort(transform({hashes}, (h, i) -> struct(h as h, i as i)))"
-    flagged = (
-        f"transform(array({order}), s -> array_sort(transform(filter(s, (x, j) ->"
-        " (j > 0 and s[greatest(j - 1, 0)].h = x.h)"
-        " or (j < size(s) - 1 and s[least(j + 1, size(s) - 1)].h = x.h)), x -> x.i)))[0]"
-    )
-    covered = (
-        f"transform(array({flagged}), p -> aggregate(p, struct(0L as n, -3 as last),"
-        " (a, x) -> struct(a.n + least(3, x - a.last) as n, x as last), a -> a.n))[0]"
-    )
-    return F.expr(f"if(size(array_distinct({hashes})) = size({hashes}), 0L, {covered})")
+    again = "filter(o, (x, i) -> i > 0 and x = o[greatest(i - 1, 0)])"
+    mask = _let(f"sort_array({hashes})", "o",
+                f"aggregate({again}, 0L, (m, x) -> m | shiftleft(1L, int(x & 63L)))")
+    near = f"filter(transform({hashes}, (h, i) -> struct(h as h, i as i)), x -> (shiftright(m, int(x.h & 63L)) & 1L) = 1L)"
+    repeated = ("filter(s, (x, j) -> (j > 0 and s[greatest(j - 1, 0)].h = x.h)"
+                " or (j < size(s) - 1 and s[least(j + 1, size(s) - 1)].h = x.h))")
+    count = (f"aggregate(array_sort(transform({repeated}, x -> x.i)), struct(0L as n, -3 as last),"
+             " (a, x) -> struct(a.n + least(3, x - a.last) as n, x as last), a -> a.n)")
+    found = _let(mask, "m", _let(f"array_sort({near})", "s", count))
+    return F.expr(f"if(size(array_distinct({hashes})) = size({hashes}), 0L, {found})")
 
 
 def base_failed() -> Column:
@@ -97,7 +102,6 @@ def rules() -> dict[str, Column]:
     share = {
         "symbols": F.col("n_symbols") / words,
         "marks": F.col("n_marks") / words,
-        "capitals": F.col("n_upper") / F.greatest(F.col("word_chars"), F.lit(1)),
         "repeats": F.col("n_repeat_words") / words,
     }
     return {k: F.least(v, F.lit(1.0)) for k, v in share.items()}

@@ -39,7 +39,7 @@ def labelled(spark, good, bad):
     rows = [("en", True, s) for s in good] + [("en", False, s) for s in bad]
     return spark.createDataFrame(rows, "lang string, good boolean, n_symbols long").select(
         "*", *[F.lit(v).cast("long").alias(k) for k, v in
-               {"n_words": 100, "word_chars": 500, "n_marks": 0, "n_upper": 0, "n_repeat_words": 0}.items()])
+               {"n_words": 100, "word_chars": 500, "n_marks": 0, "n_repeat_words": 0}.items()])
 
 
 def binomial_cdf(k, n, p):
@@ -50,11 +50,11 @@ def test_cutoff_is_certified_and_separates(spark):
     good = [0] * 2990 + [60] * 10
     cut = certified_cutoffs(labelled(spark, good, [50] * 40 + [90] * 60), "lang", "good", 0.04, 0.05).collect()
     assert [(r.rule, r.cutoff) for r in cut] == [("symbols", 0.5)]
-    assert binomial_cdf(cut[0].good_rejected, 3000, 0.04 / 4) <= 0.05 / 4
+    assert binomial_cdf(cut[0].good_rejected, 3000, 0.04 / 3) <= 0.05 / 3
     # With ten more good documents at the same badness the bound no longer holds there.
-    worse = certified_cutoffs(labelled(spark, good[:-20] + [60] * 30, [50] * 40 + [90] * 60), "lang", "good", 0.04, 0.05).collect()
+    worse = certified_cutoffs(labelled(spark, good[:-40] + [60] * 50, [50] * 40 + [90] * 60), "lang", "good", 0.04, 0.05).collect()
     assert [r.cutoff for r in worse] == [0.9]
-    assert binomial_cdf(30, 3000, 0.04 / 4) > 0.05 / 4
+    assert binomial_cdf(50, 3000, 0.04 / 3) > 0.05 / 3
 
 
 def test_few_labels_certify_nothing(spark):
