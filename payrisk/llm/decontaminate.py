@@ -19,6 +19,8 @@ WINDOW = 13
 GRAM = 5
 #: k-grams a window holds; a match needs at most this many less one words on each side.
 SPAN = WINDOW - GRAM + 1
+#: Longs in the bit mask that holds the benchmark's hashes.
+MASK_LONGS = 4096
 #: Benchmarks of up to this many characters are broadcast; larger ones are shuffled.
 BROADCAST_CHARS = 20_000_000
 
@@ -31,18 +33,26 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), breaks), "")
 
 
-def _fingerprints(words: str) -> Column:
-    """(position, hash, context) of each chosen k-gram; empty below WINDOW words.
+def _known(h: str, mask: str) -> str:
+    return f"getbit({mask}[int(shiftright({h}, 6) & {MASK_LONGS - 1}L)], int({h} & 63L)) = 1"
+
+
+def _fingerprints(words: str, mask: str) -> Column:
+    """(position, hash, context) of each chosen k-gram whose hash is in ``mask``; empty below WINDOW words.
 
     Hashes are of words in lower case, so that they agree wherever the words do. The
-    context is the k-gram with up to SPAN - 1 words before and after it.
+    context is the k-gram with up to SPAN - 1 words before and after it. A run of
+    k-grams repeats the choice of the run before it unless its minimum differs or the
+    k-gram chosen there has just been left behind.
     """
     hashed = f"transform({words}, w -> xxhash64(lower(w)))"
     grams = f"transform(sequence(0, size(a) - {GRAM}), i -> xxhash64({', '.join(f'a[i + {k}]' for k in range(GRAM))}))"
-    chosen = (f"array_distinct(transform(sequence(0, size(g) - {SPAN}), i -> transform(array(slice(g, i + 1, {SPAN})),"
-              f" s -> i + int(array_position(s, array_min(s))) - 1)[0]))")
-    marks = f"transform({chosen}, p -> struct(p as p, g[p] as h, {_context(words, 'p', GRAM)} as c, false as whole))"
-    body = f"transform(transform(array({hashed}), a -> {grams}), g -> {marks})[0]"
+    least = f"transform(sequence(0, size(g) - {SPAN}), i -> least({', '.join(f'g[i + {k}]' for k in range(SPAN))}))"
+    fresh = f"(i = 0 or m[greatest(i - 1, 0)] != x or g[greatest(i - 1, 0)] = x)"
+    runs = f"filter(transform(m, (x, i) -> if({fresh} and {_known('x', mask)}, i, -1)), i -> i >= 0)"
+    chosen = f"transform({runs}, i -> i + int(array_position(slice(g, i + 1, {SPAN}), m[i])) - 1)"
+    marks = f"transform(array_distinct({chosen}), p -> struct(p as p, g[p] as h, {_context(words, 'p', GRAM)} as c, false as whole))"
+    body = f"transform(transform(array({hashed}), a -> {grams}), g -> transform(array({least}), m -> {marks})[0])[0]"
     return F.expr(f"if(size({words}) < {WINDOW}, array(), {body})")
 
 
@@ -52,11 +62,13 @@ def _context(words: str, p: str, n: int) -> str:
             f" slice({words}, {p} + 1, {n}) as m, slice({words}, {p} + {n} + 1, {side}) as r)")
 
 
-def _whole(words: str, lengths: str) -> Column:
-    """(position, hash, context) of every run as long as one of ``lengths``."""
-    runs = (f"transform(filter({lengths}, n -> n <= size({words})), n -> transform(sequence(0, size({words}) - n),"
-            f" p -> struct(p as p, xxhash64(n, transform(slice({words}, p + 1, n), w -> lower(w))) as h,"
-            f" struct(slice({words}, 1, 0) as l, slice({words}, p + 1, n) as m, slice({words}, 1, 0) as r) as c, true as whole)))")
+def _whole(words: str, lengths: str, mask: str) -> Column:
+    """(position, hash, context) of every run as long as one of ``lengths`` whose hash is in ``mask``."""
+    at = f"xxhash64(n, transform(slice({words}, p + 1, n), w -> lower(w)))"
+    none = f"slice({words}, 1, 0)"
+    runs = (f"transform(filter({lengths}, n -> n <= size({words})), n -> transform("
+            f"filter(sequence(0, size({words}) - n), p -> {_known(at, mask)}),"
+            f" p -> struct(p as p, {at} as h, struct({none} as l, slice({words}, p + 1, n) as m, {none} as r) as c, true as whole)))")
     return F.expr(f"flatten({runs})")
 
 
@@ -68,6 +80,21 @@ def _agree(x: Column, y: Column) -> Column:
     return F.when(first == 0, F.size(same)).otherwise(first - 1)
 
 
+def _mask(marks: DataFrame) -> str:
+    """SQL of a bit mask of fixed size with a bit for every hash in ``marks``.
+
+    It spares documents the context of k-grams that no item has. A larger benchmark
+    sets more bits and spares less; the matches are the same.
+    """
+    slot = F.shiftright("h", 6).bitwiseAND(F.lit(MASK_LONGS - 1).cast("long")).cast("int")
+    bit = F.expr("shiftleft(1L, int(h & 63L))")
+    longs = [0] * MASK_LONGS
+    for r in marks.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")).collect():
+        longs[r.slot] = r.bits
+    lowest = -1 << 63
+    return f"array({', '.join(f'{x}L' if x != lowest else f'{x + 1}L - 1L' for x in longs)})"
+
+
 def shared_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Passages shared with items, some of them repeatedly: doc_id, version, item_id, start, end (exclusive word positions).
 
@@ -77,17 +104,17 @@ def shared_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select("item_id", words_of(F.col("text")).alias("w")).where("size(w) > 0")
     facts = benchmark.agg(F.sum(F.length("text")).alias("chars")).first()
     short = sorted(r[0] for r in items.where(f"size(w) < {WINDOW}").select(F.size("w")).distinct().collect())
-    lengths = f"array({', '.join(map(str, short))})"
-
-    def marks(df: DataFrame, *keys: str) -> DataFrame:
-        found = _fingerprints("w")
-        if short:
-            found = F.concat(found, F.when(F.size("w") < WINDOW, _whole("w", "array(size(w))")).otherwise(F.array())
-                             if "item_id" in keys else _whole("w", lengths))
-        return df.select(*keys, F.explode(found).alias("f")).select(*keys, "f.*")
-
-    mine = marks(docs.select("doc_id", "version", F.col("words").alias("w")), "doc_id", "version")
-    theirs = marks(items, "item_id").select("item_id", "h", F.col("c").alias("ic"))
+    everything = f"array_repeat(-1L, {MASK_LONGS})"
+    theirs = items.select("item_id", F.explode(F.concat(
+        _fingerprints("w", everything),
+        F.when(F.size("w") < WINDOW, _whole("w", "array(size(w))", everything)).otherwise(F.array()))).alias("f"))
+    theirs = theirs.select("item_id", "f.h", F.col("f.c").alias("ic"))
+    mask = _mask(theirs)
+    found = _fingerprints("w", mask)
+    if short:
+        found = F.concat(found, _whole("w", f"array({', '.join(map(str, short))})", mask))
+    mine = docs.select("doc_id", "version", F.col("words").alias("w")).select("doc_id", "version", F.explode(found).alias("f"))
+    mine = mine.select("doc_id", "version", "f.*")
     if (facts["chars"] or 0) <= BROADCAST_CHARS:
         theirs = F.broadcast(theirs)
     hits = mine.join(theirs, "h").select(
