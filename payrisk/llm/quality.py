@@ -206,6 +206,15 @@ def judge(
         (~F.col("base_failed") & (F.size("failed_rules") == 0)).alias("kept"), "failed_rules")
 
 
+def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
+    """``docs`` without the documents that :func:`judge` rejects; columns unchanged.
+
+    Rows are matched by doc_id; a null id stands for itself and goes if any such row fails.
+    """
+    bad = judge(docs, labels, stratum).where("not kept").select(F.col("doc_id").alias("_id")).distinct()
+    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["_id"]), "left_anti")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are fit to train on, by rules that rejected few good documents in the labels."""
     return judge(read(spark, data_dir, "documents", "doc_id", "lang", "text"),
