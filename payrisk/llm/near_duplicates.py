@@ -8,8 +8,8 @@ similarity, closely so where it is high, and weed out chance meetings. What is l
 compared on full sets.
 
 Buckets are not expanded into pairs. In each round a bucket's leaders (one, then
-twice as many each time) meet all its members that are not yet known to be in the
-same group, and then leave. A bucket is done when its members are in one group, so a
+eight times as many each time) meet all its members that are not yet known to be in
+the same group, and then leave; no pair meets twice. A bucket is done when its members are in one group, so a
 bucket of thousands of copies costs one comparison each, and no pair is given up.
 """
 
@@ -140,23 +140,33 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     wanted = members.select("node").distinct()
     sets = stage(docs.select(F.col("doc_id").alias("node"), "text").join(wanted, "node").mapInArrow(_keep_sets, "node long, items binary"), "shingles")
 
-    links, labels, leaders = None, None, 1
+    links, labels, tested, first, leaders = None, None, None, [F.min, F.max], 1
     while not members.isEmpty():
+        # Twice each set meets only one other, the least or greatest it shares a bucket with:
+        # that joins most groups, and closes most buckets, at one comparison each.
+        pick, single = (first.pop(0), True) if first else (F.min, False)
         salt = F.pmod(F.xxhash64("node"), F.lit(leaders))
-        lead = stage(members.groupBy("bucket", salt.alias("salt")).agg(F.min(F.struct("node", "comp")).alias("l")).select(
-            "bucket", F.col("l.node").alias("a"), F.col("l.comp").alias("of")), "leaders")
-        pairs = members.join(lead, "bucket").where("comp != of").select(
-            F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
-        near = stage(_with_both(pairs, nodes, "sketch").mapInArrow(_alike, "a long, b long"), "pairs")
+        lead = stage(members.groupBy("bucket", salt.alias("salt")).agg(pick(F.struct("node", "comp")).alias("l")).select(
+            "bucket", F.col("l.node").alias("lead"), F.col("l.comp").alias("of")), "leaders")
+        met = members.join(lead, "bucket").where("comp != of")
+        if single:
+            met = met.groupBy("node").agg(pick("lead").alias("lead"))
+        pairs = met.select(F.least("lead", "node").alias("a"), F.greatest("lead", "node").alias("b")).distinct()
+        if tested is not None:
+            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        pairs = stage(pairs, "pairs")
+        tested = pairs if tested is None else tested.unionByName(pairs)
+        near = stage(_with_both(pairs, nodes, "sketch").mapInArrow(_alike, "a long, b long"), "near")
         found = _with_both(near, sets, "items").mapInArrow(_confirm(percent), "a long, b long")
         links = stage(found if links is None else links.unionByName(found), "links")
         labels = components(links)
-        gone = lead.select("bucket", F.col("a").alias("node"))
-        left = members.drop("comp").join(gone, ["bucket", "node"], "left_anti").join(labels, "node", "left").select(
-            "bucket", "node", F.coalesce("comp", "node").alias("comp"))
+        left = members.drop("comp")
+        if not single:
+            left = left.join(lead.select("bucket", F.col("lead").alias("node")), ["bucket", "node"], "left_anti")
+            leaders *= 8
+        left = left.join(labels, "node", "left").select("bucket", "node", F.coalesce("comp", "node").alias("comp"))
         open_ = left.groupBy("bucket").agg(F.min("comp").alias("lo"), F.max("comp").alias("hi")).where("lo < hi").select("bucket")
         members = stage(left.join(open_, "bucket"), "buckets")
-        leaders *= 2
     groups = nodes.select("set_id", "node")
     if labels is not None:
         groups = groups.join(labels, "node", "left").select("set_id", F.coalesce("comp", "node").alias("node"))

@@ -55,17 +55,9 @@ def _later(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return out
 
 
-def _marks(key: np.ndarray, at: np.ndarray):
-    """(key, positions as bytes) for each run of equal keys after sorting."""
-    order = np.lexsort((at, key))
-    key, at = key[order], at[order].astype("<i4")
-    cuts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.empty(0, int)
-    for a, b in zip(cuts, np.append(cuts[1:], len(key))):
-        yield key[a], at[a:b].tobytes()
-
-
 BLOCKS = "bucket int, n int, ids binary, versions binary, data binary"
-MARKS = "id long, version long, at binary"
+PARTS = "part int, ids binary, versions binary, at binary"
+MARKS = "id long, version long, marks binary"
 
 
 def _send(buckets: int):
@@ -101,25 +93,49 @@ def _send(buckets: int):
     return run
 
 
-def _settle(key, table):
-    """Positions to remove, by text, from all chunks' entries of one bucket."""
-    hashes, ids, versions, at = [], [], [], []
-    for r in table.to_pylist():
-        h, number, where = _unpack(r["data"], r["n"])
-        hashes.append(h)
-        ids.append(np.frombuffer(r["ids"], np.int64)[number])
-        versions.append(np.frombuffer(r["versions"], np.int64)[number])
-        at.append(where)
-    hashes, ids, versions, at = map(np.concatenate, (hashes, ids, versions, at))
-    if key[0].as_py() >= 0:
-        x = _later(hashes, ids)
-        ids, versions, at = ids[x], versions[x], at[x]
-    texts = np.rec.fromarrays([ids, versions], names="id,version")
-    unique, number = np.unique(texts, return_inverse=True)
-    found = list(_marks(number.ravel(), at))
-    rows = unique[[k for k, _ in found]] if found else unique[:0]
-    return pa.table({"id": np.ascontiguousarray(rows["id"]), "version": np.ascontiguousarray(rows["version"]),
-                     "at": pa.array([b for _, b in found], pa.binary())})
+def _settle(parts: int):
+    """The windows of one bucket that go, from all chunks' entries, packed by document."""
+    def run(key, table):
+        hashes, ids, versions, at = [], [], [], []
+        for r in table.to_pylist():
+            h, number, where = _unpack(r["data"], r["n"])
+            hashes.append(h)
+            ids.append(np.frombuffer(r["ids"], np.int64)[number])
+            versions.append(np.frombuffer(r["versions"], np.int64)[number])
+            at.append(where)
+        hashes, ids, versions, at = map(np.concatenate, (hashes, ids, versions, at))
+        if key[0].as_py() >= 0:
+            x = _later(hashes, ids)
+            ids, versions, at = ids[x], versions[x], at[x]
+        part = (tokens.mix(ids.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+        order = np.lexsort((at, versions, ids, part))
+        part, ids, versions, at = part[order], ids[order], versions[order], at[order].astype("<i4")
+        cuts = _runs(part)
+        rows = [(part[a], ids[a:b].tobytes(), versions[a:b].tobytes(), at[a:b].tobytes()) for a, b in cuts]
+        columns = zip(*rows) if rows else [()] * 4
+        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
+                        ["part", "ids", "versions", "at"])
+    return run
+
+
+def _runs(*keys):
+    """(start, end) of each run of equal values in sorted arrays."""
+    new = np.zeros(len(keys[0]), bool)
+    new[:1] = True
+    for k in keys:
+        new[1:] |= k[1:] != k[:-1]
+    cuts = np.flatnonzero(new)
+    return list(zip(cuts, np.append(cuts[1:], len(new))))
+
+
+def _gather(key, table):
+    """One row per document with the first words of all its windows that go."""
+    ids, versions, at = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("ids", "<i8"), ("versions", "<i8"), ("at", "<i4")))
+    order = np.lexsort((at, versions, ids))
+    ids, versions, at = ids[order], versions[order], at[order]
+    cuts = _runs(ids, versions)
+    first = np.array([a for a, _ in cuts], int)
+    return pa.table({"id": ids[first], "version": versions[first], "marks": pa.array([at[a:b].tobytes() for a, b in cuts], pa.binary())})
 
 
 def _cut(batches):
@@ -132,7 +148,7 @@ def _cut(batches):
                 a, b = words.first[i], words.first[i + 1]
                 gone = np.zeros(b - a + 1, np.int32)
                 if marks:
-                    at = np.frombuffer(b"".join(marks), "<i4")
+                    at = np.frombuffer(marks, "<i4")
                     np.add.at(gone, at, 1)
                     np.add.at(gone, at + WINDOW, -1)
                 gone = np.cumsum(gone[:-1]) > 0
@@ -166,8 +182,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     key = docs.select(F.coalesce("doc_id", F.lit(LAST)).alias("id"),
                       F.xxhash64(F.coalesce("text", F.lit(""))).alias("version"), "text")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    sent = key.mapInArrow(_send(-(-total // BUCKET_BYTES) or 1), BLOCKS)
-    marks = sent.groupBy("bucket").applyInArrow(_settle, MARKS).groupBy("id", "version").agg(F.collect_list("at").alias("marks"))
+    buckets = int(-(-total // BUCKET_BYTES) or 1)
+    sent = key.mapInArrow(_send(buckets), BLOCKS)
+    marks = sent.groupBy("bucket").applyInArrow(_settle(buckets), PARTS).groupBy("part").applyInArrow(_gather, MARKS)
     rest = [c for c in docs.columns if c != "text"]
     packed = docs.select(F.struct(*rest).alias("row"), "text", F.coalesce("doc_id", F.lit(LAST)).alias("id"),
                          F.xxhash64(F.coalesce("text", F.lit(""))).alias("version"))
