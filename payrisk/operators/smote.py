@@ -32,7 +32,8 @@ from payrisk.operators.preprocess import synthetic_target
 from payrisk.roles import TARGET
 from payrisk.session import ship_by_value
 
-BLOCK_ROWS = 20_000
+#: Rows per block; a distance matrix of two blocks takes 32 MB.
+BLOCK_ROWS = 2_000
 
 
 class TooFewMinorityRows(ValueError):
@@ -43,6 +44,7 @@ def _block_knn(k: int, m2: float, dims: int):
     def run(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
         if q.empty or r.empty:
             return pd.DataFrame({"qid": [], "rid": [], "dist": []})
+        r = r.sort_values("r_id")
         qx = np.stack(q["x"].to_numpy()).astype(float).reshape(len(q), dims)
         rx = np.stack(r["r_x"].to_numpy()).astype(float).reshape(len(r), dims)
         d = (qx * qx).sum(1)[:, None] + (rx * rx).sum(1)[None, :] - 2.0 * qx @ rx.T
@@ -55,7 +57,11 @@ def _block_knn(k: int, m2: float, dims: int):
         rid = r["r_id"].to_numpy()
         d[qid[:, None] == rid[None, :]] = np.inf
         take = min(k, len(r))
-        idx = np.argpartition(d, take - 1, axis=1)[:, :take] if take < len(r) else np.tile(np.arange(len(r)), (len(q), 1))
+        # The smallest distances, and among equal ones the smallest ids, whatever order rows came in.
+        limit = np.partition(d, take - 1, axis=1)[:, take - 1:take]
+        closer, equal = d < limit, d == limit
+        keep = closer | (equal & (equal.cumsum(axis=1) <= take - closer.sum(axis=1, keepdims=True)))
+        idx = np.nonzero(keep)[1].reshape(len(q), take)
         rows_q = np.repeat(qid, idx.shape[1])
         rows_r = rid[idx].ravel()
         dist = np.take_along_axis(d, idx, axis=1).ravel()

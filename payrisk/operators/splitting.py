@@ -119,12 +119,8 @@ def split_distribution(split: DataFrame, target: str = TARGET) -> DataFrame:
     )
 
 
-class SplitOverlapError(ValueError):
-    """A row landed in two splits."""
-
-
 def split_integrity(original: DataFrame, split: DataFrame, target: str = TARGET) -> DataFrame:
-    """Totals, pairwise overlaps, positives per split and largest rate deviation.
+    """Totals, pairwise overlaps, positives per split and largest rate deviation; any overlap fails the job.
 
     Overlaps are counted by grouping split membership per ``row_id`` (one
     shuffle), equivalent to intersecting the id sets pairwise.
@@ -155,7 +151,8 @@ def split_integrity(original: DataFrame, split: DataFrame, target: str = TARGET)
         "total_rows_recombined", "total_rows_original",
         (F.col("total_rows_recombined") == F.col("total_rows_original")).alias("row_count_matches"),
         "train_val_overlap", "train_test_overlap", "val_test_overlap",
-        ((F.col("train_val_overlap") + F.col("train_test_overlap") + F.col("val_test_overlap")) == 0).alias("no_overlap_confirmed"),
+        F.when(F.col("train_val_overlap") + F.col("train_test_overlap") + F.col("val_test_overlap") == 0, F.lit(True))
+        .otherwise(F.raise_error(F.lit("rows of payments are in more than one split")).cast("boolean")).alias("no_overlap_confirmed"),
         F.least(*[F.col(f"_p_{s}") > 0 for s in SPLITS]).alias("all_splits_contain_positives"),
         F.round(F.greatest(*devs), 6).alias("max_positive_rate_deviation_pp"),
     )

@@ -77,8 +77,9 @@ def late_arrivals(spark: SparkSession, data_dir: str, days: int = 14, year: int
 
     pay = read_payments(spark, data_dir, ["row_id", "month", "day_of_month"])
     d = pay.where(F.col("month").isNotNull() & F.col("day_of_month").isNotNull()).select(
-        "row_id", F.make_date(F.lit(year), F.col("month"), F.col("day_of_month")).alias("payment_date")
-    )
+        "row_id", F.to_date(F.try_make_timestamp_ntz(
+            F.lit(year), F.col("month"), F.col("day_of_month"), F.lit(0), F.lit(0), F.lit(0))).alias("payment_date")
+    ).where("payment_date is not null")
     m = running_max_before(d, "row_id", "payment_date", "latest_earlier_date")
     gap = F.datediff("latest_earlier_date", "payment_date")
     return m.where(gap > days).select("row_id", "payment_date", "latest_earlier_date", gap.alias("days_before"))
