@@ -27,7 +27,7 @@ from payrisk.llm.staging import read
 from payrisk.session import ship_by_value
 
 #: Bytes of text whose words one bucket holds.
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES = 12 << 20
 #: The end of a text, which is also what stands before its first word.
 END = np.uint64(0x5BD1E9955BD1E995)
 LOW48 = np.uint64((1 << 48) - 1)

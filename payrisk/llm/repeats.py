@@ -25,7 +25,7 @@ from payrisk.session import ship_by_value
 
 WINDOW = 13
 #: Bytes of text whose windows one bucket holds.
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES = 12 << 20
 LAST = (1 << 63) - 1
 
 
