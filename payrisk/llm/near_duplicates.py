@@ -1,25 +1,26 @@
 """Group near-duplicate documents by MinHash bands, odd sketches and exact sets.
 
-A document is the set of its 5-word shingles. 128 MinHash samples in 32 bands of 4
-bring similar sets into common buckets: a pair at the least similarity of 0.75 misses
-all of them about five times in a million. The same samples are folded into an odd
+A document is the set of its 5-word shingles. Of 256 MinHash samples, 128 in 32 bands
+of 4 bring similar sets into common buckets: a pair at the least similarity of 0.75
+misses all of them about five times in a million. All samples are folded into an odd
 sketch, a bitmap of parities; the bits in which two sketches differ estimate their
-similarity, closely so where it is high, and weed out chance meetings. What is left is
-compared on full sets.
+similarity, closely so where it is high, and weed out chance meetings while a bucket is
+joined, before any pair is written. What is left is compared on full sets.
 
-Buckets are not expanded into pairs. In each round a bucket's leaders (one, then
-eight times as many each time) meet all its members that are not yet known to be in
-the same group, and then leave; no pair meets twice. A bucket is done when its members are in one group, so a
-bucket of thousands of copies costs one comparison each, and no pair is given up.
+In each round a bucket's leaders (one, then sixteen times as many each time) meet all
+its members that are not yet known to be in the same group, and then leave. A bucket is
+done when its members are in one group, so a bucket of thousands of copies costs one
+comparison each, and no pair is given up.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.llm import tokens
@@ -29,12 +30,14 @@ from payrisk.session import ship_by_value
 
 SHINGLE = 5
 BANDS, ROWS = 32, 4
-SKETCH_BITS = 512
-#: Pairs whose estimated similarity is lower are not compared in full; seven standard errors below 0.75.
-LEAST_ESTIMATE = 0.48
-_RANDOM = np.random.default_rng(29).integers(1, 1 << 63, (2, BANDS * ROWS), dtype=np.uint64) | np.uint64(1)
+#: Every random factor gives two samples, one from each half of its products; the first is the bands'.
+SAMPLES = 2 * BANDS * ROWS
+SKETCH_BITS = 1024
+#: Chance that the sketches of a pair at the least similarity differ in too many bits.
+SKETCH_RISK = 1e-6
+_RANDOM = np.random.default_rng(29).integers(1, 1 << 63, (2, SAMPLES), dtype=np.uint64) | np.uint64(1)
 
-SIGNATURE = "doc_id long, n_shingles long, set_id long, bands array<long>, sketch binary"
+SIGNATURE = "doc_id long, n_shingles long, set_id long, bands array<long>, sketch array<long>"
 
 
 def _sets(part: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,14 +72,17 @@ def _sign(batches):
                 set_id[full] = tokens.mix(np.add.reduceat(tokens.mix(h), starts) + size[full].astype(np.uint64))
                 for k in range(BANDS * ROWS):
                     x = h * _RANDOM[0, k]
-                    least = tokens.mix(np.minimum.reduceat(x ^ (x >> np.uint64(32)), starts) + _RANDOM[1, k])
-                    bands[full, k // ROWS] = tokens.mix(bands[full, k // ROWS] + least)
-                    sketch[full, least % np.uint64(SKETCH_BITS)] ^= 1
+                    high = (x >> np.uint64(32)).astype(np.uint32)
+                    for j, half in enumerate((high, high ^ x.astype(np.uint32))):
+                        least = tokens.mix(np.minimum.reduceat(half, starts) + _RANDOM[1, 2 * k + j])
+                        sketch[full, least % np.uint64(SKETCH_BITS)] ^= 1
+                        if j == 0:
+                            bands[full, k // ROWS] = tokens.mix(bands[full, k // ROWS] + least)
             rows = pa.FixedSizeListArray.from_arrays(pa.array(bands.view(np.int64).ravel()), BANDS)
-            bits = np.packbits(sketch, axis=1)
+            bits = pa.FixedSizeListArray.from_arrays(pa.array(np.packbits(sketch, axis=1).view(np.int64).ravel()), SKETCH_BITS // 64)
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id"), pa.array(size, pa.int64()), pa.array(set_id.view(np.int64)),
-                rows.cast(pa.list_(pa.int64())), pa.array([b.tobytes() for b in bits], pa.binary())], names)
+                rows.cast(pa.list_(pa.int64())), bits.cast(pa.list_(pa.int64()))], names)
 
 
 def _keep_sets(batches):
@@ -87,14 +93,21 @@ def _keep_sets(batches):
                 [part.column("node"), pa.array([h[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary())], ["node", "items"])
 
 
-def _alike(batches):
-    """Pairs (a, b) whose sketches differ in few enough bits."""
-    samples = BANDS * ROWS
-    most = SKETCH_BITS / 2 * (1 - np.exp(-4 * samples * (1 - LEAST_ESTIMATE) / SKETCH_BITS))
-    for batch in batches:
-        if batch.num_rows:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in ("x", "y"))
-            yield batch.select(["a", "b"]).filter(pa.array(np.bitwise_count(x ^ y).sum(axis=1) <= most))
+def _most_bits(percent: int) -> int:
+    """In how many bits the sketches of a pair of this similarity differ at most, but for SKETCH_RISK.
+
+    Each sample in which two sets differ flips two random bits of the sketches' XOR.
+    """
+    different = 1 - percent / 100
+    odd = np.arange(SKETCH_BITS + 1)
+    bits = np.zeros(SKETCH_BITS + 1)
+    bits[0] = 1
+    total = np.zeros(SKETCH_BITS + 1)
+    for n in range(SAMPLES + 1):
+        total += math.comb(SAMPLES, n) * different**n * (1 - different)**(SAMPLES - n) * bits
+        for _ in range(2):
+            bits = np.roll(bits * (1 - odd / SKETCH_BITS), 1) + np.roll(bits * odd / SKETCH_BITS, -1)
+    return int(np.searchsorted(-total[::-1].cumsum()[::-1], -SKETCH_RISK))
 
 
 def _confirm(percent: int):
@@ -112,9 +125,13 @@ def _confirm(percent: int):
     return run
 
 
-def _with_both(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
-    x = table.select(F.col("node").alias("a"), F.col(value).alias("x"))
-    y = table.select(F.col("node").alias("b"), F.col(value).alias("y"))
+def _differing_bits(x: Column, y: Column) -> Column:
+    return sum((F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    x = sets.select(F.col("node").alias("a"), F.col("items").alias("x"))
+    y = sets.select(F.col("node").alias("b"), F.col("items").alias("y"))
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y")
 
 
@@ -134,21 +151,22 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     # A node is a distinct set, named by its smallest doc_id.
     nodes = stage(signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(
         F.min(F.struct("doc_id", "bands", "sketch")).alias("m")).select("set_id", F.col("m.doc_id").alias("node"), "m.bands", "m.sketch"), "sets")
-    entries = nodes.select("node", F.explode("bands").alias("bucket"))
+    entries = nodes.select("node", "sketch", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi").select("bucket")
     members = stage(entries.join(shared, "bucket").withColumn("comp", F.col("node")), "buckets")
     wanted = members.select("node").distinct()
     sets = stage(docs.select(F.col("doc_id").alias("node"), "text").join(wanted, "node").mapInArrow(_keep_sets, "node long, items binary"), "shingles")
 
+    most = _most_bits(percent)
     links, labels, tested, first, leaders = None, None, None, [F.min, F.max], 1
     while not members.isEmpty():
-        # Twice each set meets only one other, the least or greatest it shares a bucket with:
+        # Twice each set meets only one other, the least or greatest like it in its buckets:
         # that joins most groups, and closes most buckets, at one comparison each.
         pick, single = (first.pop(0), True) if first else (F.min, False)
         salt = F.pmod(F.xxhash64("node"), F.lit(leaders))
-        lead = stage(members.groupBy("bucket", salt.alias("salt")).agg(pick(F.struct("node", "comp")).alias("l")).select(
-            "bucket", F.col("l.node").alias("lead"), F.col("l.comp").alias("of")), "leaders")
-        met = members.join(lead, "bucket").where("comp != of")
+        lead = stage(members.groupBy("bucket", salt.alias("salt")).agg(pick(F.struct("node", "comp", "sketch")).alias("l")).select(
+            "bucket", F.col("l.node").alias("lead"), F.col("l.comp").alias("of"), F.col("l.sketch").alias("its")), "leaders")
+        met = members.join(lead, "bucket").where(F.col("comp") != F.col("of")).where(_differing_bits(F.col("sketch"), F.col("its")) <= most)
         if single:
             met = met.groupBy("node").agg(pick("lead").alias("lead"))
         pairs = met.select(F.least("lead", "node").alias("a"), F.greatest("lead", "node").alias("b")).distinct()
@@ -156,17 +174,17 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = stage(pairs, "pairs")
         tested = pairs if tested is None else tested.unionByName(pairs)
-        near = stage(_with_both(pairs, nodes, "sketch").mapInArrow(_alike, "a long, b long"), "near")
-        found = _with_both(near, sets, "items").mapInArrow(_confirm(percent), "a long, b long")
-        links = stage(found if links is None else links.unionByName(found), "links")
-        labels = components(links)
-        left = members.drop("comp")
+        found = stage(_with_sets(pairs, sets).mapInArrow(_confirm(percent), "a long, b long"), "links")
+        left = members
         if not single:
             left = left.join(lead.select("bucket", F.col("lead").alias("node")), ["bucket", "node"], "left_anti")
-            leaders *= 8
-        left = left.join(labels, "node", "left").select("bucket", "node", F.coalesce("comp", "node").alias("comp"))
+            leaders *= 16
+        if not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            labels = components(links)
+            left = left.drop("comp").join(labels, "node", "left").withColumn("comp", F.coalesce("comp", "node"))
         open_ = left.groupBy("bucket").agg(F.min("comp").alias("lo"), F.max("comp").alias("hi")).where("lo < hi").select("bucket")
-        members = stage(left.join(open_, "bucket"), "buckets")
+        members = stage(left.join(open_, "bucket").select("bucket", "node", "comp", "sketch"), "buckets")
     groups = nodes.select("set_id", "node")
     if labels is not None:
         groups = groups.join(labels, "node", "left").select("set_id", F.coalesce("comp", "node").alias("node"))
