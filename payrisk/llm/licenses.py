@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+import sys
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.llm.staging import read
+from payrisk.session import ship_by_value
 
 #: Licence notices as authors put them into their works, by SPDX identifier.
 NOTICES = [
@@ -29,14 +31,43 @@ NOTICES = [
 ]
 
 
-def _words(text: Column) -> Column:
-    """Lower-case words without punctuation."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+def _bigrams(text: str) -> set[tuple[str, str]]:
+    words = re.findall(r"[^\W_]+", text.lower())
+    return set(zip(words, words[1:]))
 
 
-def _bigrams(words: Column) -> Column:
-    n = F.greatest(F.size(words) - 1, F.lit(0))
-    return F.array_distinct(F.zip_with(F.slice(words, 1, n), F.slice(words, 2, n), lambda a, b: F.concat_ws(" ", a, b)))
+def _units(text: str):
+    """(kind, place, text) of the lines and the paragraphs of several lines."""
+    for place, line in enumerate(text.split("\n")):
+        yield "line", place, line
+    for place, paragraph in enumerate(re.split(r"\n\s*\n", text)):
+        if "\n" in paragraph.strip():
+            yield "paragraph", place, paragraph
+
+
+def _scan(notices, least: float):
+    known = sorted((name, _bigrams(text)) for name, text in notices)
+    ratio = (2 - least) / least
+    fewest = min(len(grams) for _, grams in known) / ratio
+
+    def run(batches):
+        for batch in batches:
+            rows = []
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                for kind, place, part in _units(text.as_py() or ""):
+                    # Every bigram but the first needs two more characters, so short parts are never split.
+                    if len(part) <= 2 * fewest:
+                        continue
+                    grams = _bigrams(part)
+                    scores = [(-2 * len(grams & known_grams) / (len(grams) + len(known_grams)), name) for name, known_grams in known
+                              if len(known_grams) <= len(grams) * ratio and len(grams) <= len(known_grams) * ratio]
+                    if scores and -min(scores)[0] >= least:
+                        score, name = min(scores)
+                        rows.append((doc_id, kind, place, name, -score))
+            columns = zip(*rows) if rows else [[]] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (
+                batch.schema.field("doc_id").type, pa.string(), pa.int32(), pa.string(), pa.float64()))], ["doc_id", "unit", "place", "license", "dice"])
+    return run
 
 
 def find_notices(docs: DataFrame, notices=tuple(NOTICES), least: float = 0.8) -> DataFrame:
@@ -45,36 +76,11 @@ def find_notices(docs: DataFrame, notices=tuple(NOTICES), least: float = 0.8) ->
     Two texts with x and y bigrams reach a Dice coefficient of d only if x lies between
     y d / (2 - d) and y (2 - d) / d, so most lines and most notices are never compared.
     Units are lines and, where they have several lines, paragraphs; ``place`` counts them
-    from 0. The best notice wins, by name on ties. Null texts have no units.
+    from 0. The best notice wins, by name on ties. Null and empty texts have none.
     """
-    known = []
-    for name, text in notices:
-        words = [w for w in re.split(r"[\W_]+", text.lower()) if w]
-        grams = sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
-        known.append(F.struct(F.lit(name).alias("name"), F.lit(len(grams)).alias("n"), F.array(*map(F.lit, grams)).alias("grams")))
-    ratio = (2 - least) / least
-    sizes = [len({*zip(w, w[1:])}) for w in ([w for w in re.split(r"[\W_]+", t.lower()) if w] for _, t in notices)]
-
-    def units(kind: str, parts: Column) -> Column:
-        return F.transform(parts, lambda x, i: F.struct(F.lit(kind).alias("unit"), i.alias("place"), x.alias("part")))
-
-    lines = units("line", F.split("text", "\n"))
-    paragraphs = F.filter(units("paragraph", F.split("text", r"\n\s*\n")), lambda u: F.contains(F.trim(u["part"]), F.lit("\n")))
-    parts = docs.select("doc_id", F.explode(F.concat(lines, paragraphs)).alias("u")).select("doc_id", "u.*")
-    # Every bigram but the first needs two more characters, so short parts are never split.
-    parts = parts.where(F.length("part") > 2 * min(sizes) / ratio).select("doc_id", "unit", "place", _words(F.col("part")).alias("w"))
-    parts = parts.where(F.size("w") > min(sizes) / ratio).select("doc_id", "unit", "place", _bigrams(F.col("w")).alias("g"))
-    parts = parts.where(F.size("g").between(min(sizes) / ratio, max(sizes) * ratio))
-
-    def dice(t: Column) -> Column:
-        return F.struct((2 * F.size(F.array_intersect("g", t["grams"])) / (F.size("g") + t["n"])).alias("dice"), t["name"].alias("name"))
-
-    near = F.filter(F.array(*known), lambda t: F.size("g").between(t["n"] / ratio, t["n"] * ratio))
-    scored = F.filter(F.transform(near, dice), lambda s: s["dice"] >= least)
-    best = F.element_at(F.array_sort(scored, lambda a, b: F.when(a["dice"] > b["dice"], -1).when(a["dice"] < b["dice"], 1)
-                                     .when(a["name"] < b["name"], -1).when(a["name"] > b["name"], 1).otherwise(0)), 1)
-    found = parts.withColumn("scored", scored).where(F.size("scored") > 0).withColumn("best", best)
-    return found.select("doc_id", "unit", "place", F.col("best.name").alias("license"), F.col("best.dice").alias("dice"))
+    ship_by_value(sys.modules[__name__])
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(_scan(notices, least), f"doc_id {kind}, unit string, place int, license string, dice double")
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
