@@ -1,11 +1,13 @@
 """Group near-duplicate documents by MinHash bands, odd sketches and exact sets.
 
-A document is the set of its 5-word shingles. Of 256 MinHash samples, 128 in 32 bands
-of 4 bring similar sets into common buckets: a pair at the least similarity of 0.75
-misses all of them about five times in a million. All samples are folded into an odd
-sketch, a bitmap of parities; the bits in which two sketches differ estimate their
-similarity, closely so where it is high, and weed out chance meetings while a bucket is
-joined, before any pair is written. What is left is compared on full sets.
+A document is the set of its 5-word shingles. 128 MinHash values in 32 bands of 4 bring
+similar sets into common buckets: a pair at the least similarity of 0.75 misses all of
+them about five times in a million. The least 512 hashes of a set, which are its bottom-k
+MinHash samples, are folded into an odd sketch, a bitmap of parities. Two sketches differ
+in at most as many bits as the samples do, so with the sizes of the sets they bound the
+similarity: surely for sets of up to 512 shingles, of which all are samples, and but for
+about one pair in a million for larger ones. That weeds out chance meetings while a
+bucket is joined, before any pair is written. What is left is compared on full sets.
 
 In each round a bucket's leaders (one, then sixteen times as many each time) meet all
 its members that are not yet known to be in the same group, and then leave. A bucket is
@@ -15,7 +17,6 @@ comparison each, and no pair is given up.
 
 from __future__ import annotations
 
-import math
 import sys
 
 import numpy as np
@@ -30,12 +31,12 @@ from payrisk.session import ship_by_value
 
 SHINGLE = 5
 BANDS, ROWS = 32, 4
-#: Every random factor gives two samples, one from each half of its products; the first is the bands'.
-SAMPLES = 2 * BANDS * ROWS
+#: Least hashes of a set that its sketch holds.
+SAMPLES = 512
 SKETCH_BITS = 1024
-#: Chance that the sketches of a pair at the least similarity differ in too many bits.
-SKETCH_RISK = 1e-6
-_RANDOM = np.random.default_rng(29).integers(1, 1 << 63, (2, SAMPLES), dtype=np.uint64) | np.uint64(1)
+#: By how many standard deviations the samples of two large sets may differ more than expected.
+DEVIATIONS = 5
+_RANDOM = np.random.default_rng(29).integers(1, 1 << 63, (2, BANDS * ROWS), dtype=np.uint64) | np.uint64(1)
 
 SIGNATURE = "doc_id long, n_shingles long, set_id long, bands array<long>, sketch array<long>"
 
@@ -65,19 +66,18 @@ def _sign(batches):
             size = np.diff(first)
             full = np.flatnonzero(size)
             bands = np.zeros((part.num_rows, BANDS), np.uint64)
-            sketch = np.zeros((part.num_rows, SKETCH_BITS), np.uint8)
+            text = np.repeat(np.arange(part.num_rows), size)
+            least = np.flatnonzero(np.arange(len(h)) - first[text] < SAMPLES)
+            sketch = np.zeros(part.num_rows * SKETCH_BITS, np.uint8)
+            np.add.at(sketch, text[least] * SKETCH_BITS + (h[least] % np.uint64(SKETCH_BITS)).astype(np.int64), np.uint8(1))
+            sketch = (sketch & 1).reshape(part.num_rows, SKETCH_BITS)
             set_id = np.zeros(part.num_rows, np.uint64)
             if len(full):
                 starts = first[full]
                 set_id[full] = tokens.mix(np.add.reduceat(tokens.mix(h), starts) + size[full].astype(np.uint64))
                 for k in range(BANDS * ROWS):
-                    x = h * _RANDOM[0, k]
-                    high = (x >> np.uint64(32)).astype(np.uint32)
-                    for j, half in enumerate((high, high ^ x.astype(np.uint32))):
-                        least = tokens.mix(np.minimum.reduceat(half, starts) + _RANDOM[1, 2 * k + j])
-                        sketch[full, least % np.uint64(SKETCH_BITS)] ^= 1
-                        if j == 0:
-                            bands[full, k // ROWS] = tokens.mix(bands[full, k // ROWS] + least)
+                    high = ((h * _RANDOM[0, k]) >> np.uint64(32)).astype(np.uint32)
+                    bands[full, k // ROWS] = tokens.mix(bands[full, k // ROWS] + tokens.mix(np.minimum.reduceat(high, starts) + _RANDOM[1, k]))
             rows = pa.FixedSizeListArray.from_arrays(pa.array(bands.view(np.int64).ravel()), BANDS)
             bits = pa.FixedSizeListArray.from_arrays(pa.array(np.packbits(sketch, axis=1).view(np.int64).ravel()), SKETCH_BITS // 64)
             yield pa.RecordBatch.from_arrays([
@@ -93,23 +93,6 @@ def _keep_sets(batches):
                 [part.column("node"), pa.array([h[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary())], ["node", "items"])
 
 
-def _most_bits(percent: int) -> int:
-    """In how many bits the sketches of a pair of this similarity differ at most, but for SKETCH_RISK.
-
-    Each sample in which two sets differ flips two random bits of the sketches' XOR.
-    """
-    different = 1 - percent / 100
-    odd = np.arange(SKETCH_BITS + 1)
-    bits = np.zeros(SKETCH_BITS + 1)
-    bits[0] = 1
-    total = np.zeros(SKETCH_BITS + 1)
-    for n in range(SAMPLES + 1):
-        total += math.comb(SAMPLES, n) * different**n * (1 - different)**(SAMPLES - n) * bits
-        for _ in range(2):
-            bits = np.roll(bits * (1 - odd / SKETCH_BITS), 1) + np.roll(bits * odd / SKETCH_BITS, -1)
-    return int(np.searchsorted(-total[::-1].cumsum()[::-1], -SKETCH_RISK))
-
-
 def _confirm(percent: int):
     """Pairs whose full sets have 100 * intersection >= percent * union."""
     def run(batches):
@@ -125,8 +108,21 @@ def _confirm(percent: int):
     return run
 
 
-def _differing_bits(x: Column, y: Column) -> Column:
-    return sum((F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+def _may_link(x: str, y: str, percent: int) -> Column:
+    """Whether sizes and sketches of two sets leave a similarity of ``percent`` possible.
+
+    At that similarity the sets share ``common`` elements. If all elements are samples,
+    the others are those in which the samples differ. Else the larger set's samples
+    lack about ``missing`` of the smaller one's, give or take its square root.
+    """
+    a, b = F.col(f"{x}.size"), F.col(f"{y}.size")
+    less, more = F.least(a, b), F.greatest(a, b)
+    common = (a + b) * (percent / (100 + percent))
+    missing = SAMPLES * (1 - common / more)
+    sampled = F.least(less, F.lit(SAMPLES)) - SAMPLES + 2 * (missing + DEVIATIONS * F.sqrt(missing))
+    most = F.when(more <= SAMPLES, a + b - 2 * common + 1e-6).otherwise(sampled)
+    bits = sum((F.bit_count(F.col(f"{x}.sketch")[i].bitwiseXOR(F.col(f"{y}.sketch")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    return (100 * less >= percent * more) & (bits <= most)
 
 
 def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -150,23 +146,23 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     signed = stage(docs.select("doc_id", "text").mapInArrow(_sign, SIGNATURE), "signatures")
     # A node is a distinct set, named by its smallest doc_id.
     nodes = stage(signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(
-        F.min(F.struct("doc_id", "bands", "sketch")).alias("m")).select("set_id", F.col("m.doc_id").alias("node"), "m.bands", "m.sketch"), "sets")
-    entries = nodes.select("node", "sketch", F.explode("bands").alias("bucket"))
+        F.min(F.struct("doc_id", "bands", F.struct(F.col("n_shingles").alias("size"), "sketch").alias("brief"))).alias("m")).select(
+            "set_id", F.col("m.doc_id").alias("node"), "m.bands", "m.brief"), "sets")
+    entries = nodes.select("node", "brief", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi").select("bucket")
     members = stage(entries.join(shared, "bucket").withColumn("comp", F.col("node")), "buckets")
     wanted = members.select("node").distinct()
     sets = stage(docs.select(F.col("doc_id").alias("node"), "text").join(wanted, "node").mapInArrow(_keep_sets, "node long, items binary"), "shingles")
 
-    most = _most_bits(percent)
     links, labels, tested, first, leaders = None, None, None, [F.min, F.max], 1
     while not members.isEmpty():
         # Twice each set meets only one other, the least or greatest like it in its buckets:
         # that joins most groups, and closes most buckets, at one comparison each.
         pick, single = (first.pop(0), True) if first else (F.min, False)
         salt = F.pmod(F.xxhash64("node"), F.lit(leaders))
-        lead = stage(members.groupBy("bucket", salt.alias("salt")).agg(pick(F.struct("node", "comp", "sketch")).alias("l")).select(
-            "bucket", F.col("l.node").alias("lead"), F.col("l.comp").alias("of"), F.col("l.sketch").alias("its")), "leaders")
-        met = members.join(lead, "bucket").where(F.col("comp") != F.col("of")).where(_differing_bits(F.col("sketch"), F.col("its")) <= most)
+        lead = stage(members.groupBy("bucket", salt.alias("salt")).agg(pick(F.struct("node", "comp", "brief")).alias("l")).select(
+            "bucket", F.col("l.node").alias("lead"), F.col("l.comp").alias("of"), F.col("l.brief").alias("its")), "leaders")
+        met = members.join(lead, "bucket").where(F.col("comp") != F.col("of")).where(_may_link("brief", "its", percent))
         if single:
             met = met.groupBy("node").agg(pick("lead").alias("lead"))
         pairs = met.select(F.least("lead", "node").alias("a"), F.greatest("lead", "node").alias("b")).distinct()
@@ -184,7 +180,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
             labels = components(links)
             left = left.drop("comp").join(labels, "node", "left").withColumn("comp", F.coalesce("comp", "node"))
         open_ = left.groupBy("bucket").agg(F.min("comp").alias("lo"), F.max("comp").alias("hi")).where("lo < hi").select("bucket")
-        members = stage(left.join(open_, "bucket").select("bucket", "node", "comp", "sketch"), "buckets")
+        members = stage(left.join(open_, "bucket").select("bucket", "node", "comp", "brief"), "buckets")
     groups = nodes.select("set_id", "node")
     if labels is not None:
         groups = groups.join(labels, "node", "left").select("set_id", F.coalesce("comp", "node").alias("node"))

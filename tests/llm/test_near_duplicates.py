@@ -62,3 +62,18 @@ def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(10, 50)] + [(3, 4), (4, 3), (60, 5)]
     got = dict(components(spark.createDataFrame(edges, "a long, b long")).collect())
     assert got == {**{i: 10 for i in range(10, 51)}, 3: 3, 4: 3, 5: 5, 60: 5}
+
+
+def test_long_texts_around_the_limit(spark):
+    # Invented texts of more shingles than a sketch has samples, the later ones edited more and more.
+    rng = random.Random(3)
+    base = [f"w{rng.randrange(4000)}" for _ in range(2500)]
+    docs = []
+    for edits in (0, 20, 50, 65, 70, 75, 80, 90, 140):
+        copy = list(base)
+        for i in rng.sample(range(len(copy)), edits):
+            copy[i] = f"n{i}"
+        docs.append((len(docs), " ".join(copy)))
+    docs += [(20, " ".join(base[:1880])), (21, " ".join(base[:1870])), (22, " ".join(base[700:1150]))]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(spark.createDataFrame(docs, DOCS)).collect()}
+    assert got == compare_all(docs)
