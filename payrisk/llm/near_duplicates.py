@@ -9,10 +9,10 @@ similarity: surely for sets of up to 512 shingles, of which all are samples, and
 about one pair in a million for larger ones. That weeds out chance meetings while a
 bucket is joined, before any pair is written. What is left is compared on full sets.
 
-In each round a bucket's leaders (one, then sixteen times as many each time) meet all
-its members that are not yet known to be in the same group, and then leave. A bucket is
-done when its members are in one group, so a bucket of thousands of copies costs one
-comparison each, and no pair is given up.
+Each set first meets only the least and the greatest set of its buckets, which joins most
+groups at two comparisons a set. Then some hundred leaders of each bucket meet all its
+members not yet known to be in the same group, and last all that is left meets. A bucket
+is done as soon as its members are in one group, and no pair is given up.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ BANDS, ROWS = 32, 4
 #: Least hashes of a set that its sketch holds.
 SAMPLES = 512
 SKETCH_BITS = 1024
+#: Parts of a bucket that send two leaders each to meet all its members.
+PARTS = 128
 #: By how many standard deviations the samples of two large sets may differ more than expected.
 DEVIATIONS = 5
 _RANDOM = np.random.default_rng(29).integers(1, 1 << 63, (2, BANDS * ROWS), dtype=np.uint64) | np.uint64(1)
@@ -154,17 +156,20 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     wanted = members.select("node").distinct()
     sets = stage(docs.select(F.col("doc_id").alias("node"), "text").join(wanted, "node").mapInArrow(_keep_sets, "node long, items binary"), "shingles")
 
-    links, labels, tested, first, leaders = None, None, None, [F.min, F.max], 1
-    while not members.isEmpty():
-        # Twice each set meets only one other, the least or greatest like it in its buckets:
-        # that joins most groups, and closes most buckets, at one comparison each.
-        pick, single = (first.pop(0), True) if first else (F.min, False)
-        salt = F.pmod(F.xxhash64("node"), F.lit(leaders))
-        lead = stage(members.groupBy("bucket", salt.alias("salt")).agg(pick(F.struct("node", "comp", "brief")).alias("l")).select(
+    links, labels, tested = None, None, None
+    ways = {"ends": F.lit(0), "leaders": F.pmod(F.xxhash64("node"), F.lit(PARTS)), "all": F.col("node")}
+    for way, part in ways.items():
+        if members.isEmpty():
+            break
+        one = F.struct("node", "comp", "brief")
+        lead = members.groupBy("bucket", part.alias("part")).agg(F.array_distinct(F.array(F.min(one), F.max(one))).alias("l"))
+        lead = stage(lead.select("bucket", F.explode("l").alias("l")).select(
             "bucket", F.col("l.node").alias("lead"), F.col("l.comp").alias("of"), F.col("l.brief").alias("its")), "leaders")
         met = members.join(lead, "bucket").where(F.col("comp") != F.col("of")).where(_may_link("brief", "its", percent))
-        if single:
-            met = met.groupBy("node").agg(pick("lead").alias("lead"))
+        if way == "ends":
+            met = met.groupBy("node").agg(F.array(F.min("lead"), F.max("lead")).alias("l")).select("node", F.explode("l").alias("lead"))
+        if way == "all":
+            met = met.where("lead < node")
         pairs = met.select(F.least("lead", "node").alias("a"), F.greatest("lead", "node").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
@@ -172,15 +177,15 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         tested = pairs if tested is None else tested.unionByName(pairs)
         found = stage(_with_sets(pairs, sets).mapInArrow(_confirm(percent), "a long, b long"), "links")
         left = members
-        if not single:
+        if way == "leaders":
             left = left.join(lead.select("bucket", F.col("lead").alias("node")), ["bucket", "node"], "left_anti")
-            leaders *= 16
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             labels = components(links)
             left = left.drop("comp").join(labels, "node", "left").withColumn("comp", F.coalesce("comp", "node"))
-        open_ = left.groupBy("bucket").agg(F.min("comp").alias("lo"), F.max("comp").alias("hi")).where("lo < hi").select("bucket")
-        members = stage(left.join(open_, "bucket").select("bucket", "node", "comp", "brief"), "buckets")
+        if way != "all":
+            open_ = left.groupBy("bucket").agg(F.min("comp").alias("lo"), F.max("comp").alias("hi")).where("lo < hi").select("bucket")
+            members = stage(left.join(open_, "bucket").select("bucket", "node", "comp", "brief"), "buckets")
     groups = nodes.select("set_id", "node")
     if labels is not None:
         groups = groups.join(labels, "node", "left").select("set_id", F.coalesce("comp", "node").alias("node"))
