@@ -130,15 +130,6 @@ def fit_prep(train: DataFrame, scale: bool) -> FeaturePrep:
     return FeaturePrep(enc, means, scales)
 
 
-def default_params(algorithm: str) -> dict:
-    """A mid-range setting of each search space."""
-    if algorithm == "logistic":
-        return {"C": 1.0}
-    if algorithm == "forest":
-        return {"n_estimators": 100, "max_depth": 12, "min_samples_leaf": 2, "max_features": "sqrt"}
-    return {"n_estimators": 150, "max_depth": 4, "learning_rate": 0.1, "subsample": 0.8, "colsample_bytree": 0.8}
-
-
 def make_estimator(algorithm: str, params: dict, seed: int, weight_sum: Optional[float], weighted: bool):
     """The MLlib estimator for a setting of the search space."""
     common = dict(featuresCol="features", labelCol=TARGET)
@@ -196,31 +187,64 @@ class FittedCandidate:
     seconds: float
 
 
-def fit_candidate(train: DataFrame, algorithm: str, strategy: str, params: dict, seed: int = 42,
-                  smote_ratio: float = 0.05, k: int = 5) -> FittedCandidate:
-    """Fit preparation and classifier on ``train`` (engineered rows with the target)."""
-    start = time.time()
-    scale = strategy == "smotenc" or algorithm == "logistic"
+@dataclass
+class TrainingInput:
+    """Encoded training rows (features, target) and what encodes further rows alike."""
+
+    rows: DataFrame
+    prep: FeaturePrep
+    stages: list
+    strategy: str
+
+
+def needs_scaling(algorithm: str, strategy: str) -> bool:
+    return strategy == "smotenc" or algorithm == "logistic"
+
+
+def prepare_training(train: DataFrame, strategy: str, scale: bool, seed: int = 42,
+                     smote_ratio: float = 0.05, k: int = 5) -> TrainingInput:
+    """Fit preparation on ``train`` (engineered rows with the target), resample and encode.
+
+    Nothing here depends on a learner's setting, so a search prepares each fold once.
+    """
     prep = fit_prep(train, scale)
     num_sql, oh_sql, assembler = prep.stages()
-    if strategy == "class_weight":
-        rows, wsum, n = with_weights(train, algorithm)
-        est = make_estimator(algorithm, params, seed, wsum, weighted=True)
-        fitted = est.fit(sized_for_fit(assembler.transform(oh_sql.transform(num_sql.transform(rows))), n))
-    elif strategy == "smotenc":
+    rows = num_sql.transform(train)
+    if strategy == "smotenc":
         from payrisk.operators.smote import smote_nc
 
         # The row identity drives SMOTENC's seeded draws, so it stays until resampling is done.
-        prepared = num_sql.transform(train).select("row_id", *prep.numeric_cols(), *CATEGORICAL, TARGET)
+        prepared = rows.select("row_id", *prep.numeric_cols(), *CATEGORICAL, TARGET)
         synthetic = smote_nc(prepared, prep.numeric_cols(), list(CATEGORICAL), ratio=smote_ratio, k=k, seed=seed)
         rows = prepared.drop("row_id").unionByName(synthetic.withColumn(TARGET, F.lit(1)))
-        n = rows.count()
-        est = make_estimator(algorithm, params, seed, float(n), weighted=False)
-        fitted = est.fit(sized_for_fit(assembler.transform(oh_sql.transform(rows)), n))
-    else:
+    elif strategy != "class_weight":
         raise ValueError(f"unknown strategy {strategy}")
-    model = PipelineModel(stages=[num_sql, oh_sql, assembler, fitted])
-    return FittedCandidate(model, prep, algorithm, strategy, params, time.time() - start)
+    encoded = assembler.transform(oh_sql.transform(rows)).select("features", TARGET)
+    return TrainingInput(encoded, prep, [num_sql, oh_sql, assembler], strategy)
+
+
+def fit_prepared(data: TrainingInput, algorithm: str, params: dict, seed: int = 42) -> PipelineModel:
+    """Fit one classifier; the model encodes raw rows itself. Reads ``data.rows`` twice, so cache them."""
+    if data.strategy == "class_weight":
+        rows, total, n = with_weights(data.rows, algorithm)
+    else:
+        rows, n = data.rows, data.rows.count()
+        total = float(n)
+    est = make_estimator(algorithm, params, seed, total, weighted=data.strategy == "class_weight")
+    return PipelineModel(stages=[*data.stages, est.fit(sized_for_fit(rows, n))])
+
+
+def fit_candidate(train: DataFrame, algorithm: str, strategy: str, params: dict, seed: int = 42,
+                  smote_ratio: float = 0.05, k: int = 5) -> FittedCandidate:
+    """Fit preparation and classifier on ``train`` (engineered rows with the target)."""
+    start = time.time()
+    data = prepare_training(train, strategy, needs_scaling(algorithm, strategy), seed, smote_ratio, k)
+    data.rows.persist()
+    try:
+        model = fit_prepared(data, algorithm, params, seed)
+    finally:
+        data.rows.unpersist()
+    return FittedCandidate(model, data.prep, algorithm, strategy, params, time.time() - start)
 
 
 def score(model: PipelineModel, df: DataFrame, keep=("row_id", TARGET)) -> DataFrame:
