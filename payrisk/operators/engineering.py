@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from payrisk.functions.columns import clipped_log, count_if, finite_or_null, rows_of, safe_ratio, zero_flag
 from payrisk.operators.cleaning import assert_no_leakage
-from payrisk.roles import ENGINEERED, INTEGER_ENGINEERED, MODEL_INPUTS
+from payrisk.roles import INTEGER_ENGINEERED, MODEL_INPUTS
 
 
 def feature_columns(amount="amount", old="oldbalanceOrg", new="newbalanceOrig") -> dict:
@@ -66,6 +66,3 @@ def validate_features(engineered: DataFrame) -> DataFrame:
         ],
     )
     return wide.select(F.inline(rows))
-
-
-ENGINEERED_COLUMNS = ENGINEERED

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.operators import profile as P
-from payrisk.roles import EXPECTED_COLUMNS, HEAVY_TEXT, ROW_ID
+from payrisk.roles import HEAVY_TEXT, ROW_ID
 from payrisk.sources.tables import read_payments
 
 
@@ -102,7 +102,3 @@ def audit_metadata_text_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.class_histogram(_payments(spark, data_dir, ["amount", "isMoneyLaundering"]))
-
-
-def expected_columns() -> tuple:
-    return EXPECTED_COLUMNS
