@@ -1,10 +1,10 @@
 """Main text of web pages, by structure and by difference from the nearest page of the site.
 
-Pages of a host are sorted by URL path. Each is aligned with its neighbours, line by
-line, by longest common subsequence; lines that two different pages share are the
-site's own and go. Menus, adverts and the like differ from page to page too, so
-elements marked as such go first, and what stands in an article is kept even if
-another page has it: it may be a copy of the article.
+Pages of a host are sorted by URL path. Each is aligned with its neighbours, all lines
+of both, by longest common subsequence; lines that two different pages share are the
+site's own and go, also from inside an article, unless the articles are copies of each
+other. Menus, adverts and the like differ from page to page too, so elements marked as
+such go as well, and so does all that stands beside the articles of a page that has any.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ OUTSIDE = set("head script style noscript template nav footer aside form button
 MARKS = set("ad ads advert adverts advertisement sponsor sponsored promo nav navbar navigation menu breadcrumb breadcrumbs sidebar "
             "complementary footer contentinfo cookie cookies consent notice notices alert popup modal newsletter subscribe share social "
             "related comment comments disqus replies search pagination banner masthead".split())
+#: Elements whose content is never shown as lines of text.
+HIDDEN = set("head script style noscript template select textarea iframe svg object".split())
 BLOCKS = set("address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr html "
              "li main ol p pre section summary table tbody td tfoot th thead tr ul".split()) | OUTSIDE
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -35,17 +37,18 @@ MAIN = {"article", "main"}
 
 
 class Blocks(HTMLParser):
-    """Collects (text, stands in an article) for each block outside marked elements."""
+    """Collects (text, stands in an article) for each block; None in place of the latter for marked elements."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.found, self.parts, self.open, self.skip, self.main = [], [], [], 0, 0
+        self.found, self.parts, self.marked, self.open, self.skip, self.hidden, self.main = [], [], [], [], 0, 0, 0
 
     def end_block(self):
-        text = " ".join("".join(self.parts).split())
-        if text:
-            self.found.append((text, self.main > 0))
-        self.parts = []
+        for parts, inside in ((self.parts, self.main > 0), (self.marked, None)):
+            text = " ".join("".join(parts).split())
+            if text:
+                self.found.append((text, inside))
+        self.parts, self.marked = [], []
 
     def handle_starttag(self, tag, attrs):
         if tag == "p" and self.open and self.open[-1][0] == "p":
@@ -54,12 +57,14 @@ class Blocks(HTMLParser):
             self.end_block()
         if tag == "br":
             self.parts.append(" ")
+            self.marked.append(" ")
         if tag in VOID:
             return
         marks = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
         skip = tag in OUTSIDE or (tag == "header" and not self.main) or (tag not in ("html", "body", *MAIN) and bool(marks & MARKS))
         self.open.append((tag, skip))
         self.skip += skip
+        self.hidden += tag in HIDDEN
         self.main += tag in MAIN
 
     def handle_endtag(self, tag):
@@ -69,22 +74,24 @@ class Blocks(HTMLParser):
             while True:
                 t, skip = self.open.pop()
                 self.skip -= skip
+                self.hidden -= t in HIDDEN
                 self.main -= t in MAIN
                 if t == tag:
                     break
 
     def handle_data(self, data):
-        if not self.skip:
-            self.parts.append(data)
+        if not self.hidden:
+            (self.marked if self.skip else self.parts).append(data)
 
 
-def blocks_of(html: str) -> list[tuple[str, bool]]:
-    """The blocks of a page; those of its articles alone if it has any."""
+def blocks_of(html: str) -> list[tuple[str, bool | None]]:
+    """All lines of a page, and whether each stands in an article; None for those its elements set beside the main text."""
     parser = Blocks()
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    return [b for b in parser.found if b[1]] or parser.found
+    has_article = any(inside for _, inside in parser.found)
+    return [(text, inside or None) if has_article else (text, inside) for text, inside in parser.found]
 
 
 def common_lines(a: list[str], b: list[str]) -> list[int]:
@@ -109,16 +116,22 @@ def common_lines(a: list[str], b: list[str]) -> list[int]:
     return out[::-1]
 
 
+def _copied(shared: list[str], a: list[str], b: list[str], article: bool) -> bool:
+    """Whether two main texts share so much that one is a copy: all lines of one or, of articles, half the text of one."""
+    size = lambda lines: sum(map(len, lines))
+    return len(shared) >= min(len(a), len(b)) or (article and 2 * size(shared) >= min(size(a), size(b)))
+
+
 def _main_text(page, neighbours) -> str:
     lines = [t for t, _ in page]
+    main = {i: t for i, (t, inside) in enumerate(page) if inside is not None}
     shared = set()
-    if not all(inside for _, inside in page):
-        for other in neighbours:
-            other = [t for t, _ in other]
-            found = common_lines(lines, other)
-            if len(found) < min(len(lines), len(other)):  # else one page holds all of the other
-                shared.update(found)
-    return "\n\n".join(t for i, (t, inside) in enumerate(page) if inside or i not in shared)
+    for other in neighbours:
+        found = [i for i in common_lines(lines, [t for t, _ in other]) if i in main]
+        theirs = [t for t, inside in other if inside is not None]
+        if not _copied([main[i] for i in found], list(main.values()), theirs, any(inside for _, inside in page)):
+            shared.update(found)
+    return "\n\n".join(t for i, t in main.items() if i not in shared)
 
 
 def _extract(batches):

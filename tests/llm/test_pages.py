@@ -46,6 +46,17 @@ def test_lines_shared_with_the_nearest_page_go(spark):
     assert "Alone" in got[8] and got[9] == got[10] == "Welcome to the site\n\nCopy\n\nAll rights reserved"
 
 
+def test_site_lines_inside_articles_go_and_copied_articles_stay(spark):
+    page = lambda body: f"<nav>Menu</nav><main><p>Home &gt; News</p><article>{body}</article><p>Share this story</p></main><footer>Contact</footer>"
+    story = lambda i: f"<h1>Story number {i}</h1><p>What happened in town {i} on that day, told at length.</p>"
+    copy = "<h1>Agency report</h1><p>The same report stands on several pages.</p>"
+    rows = [(i, f"http://a.example/x/{i}", page(story(i))) for i in range(3)]
+    rows += [(7, "http://b.example/1", page(copy + "<p>Edited here.</p>")), (8, "http://b.example/2", page(copy + "<p>Edited there.</p>"))]
+    got = texts(spark, rows)
+    assert got[1] == "Story number 1\n\nWhat happened in town 1 on that day, told at length."
+    assert "The same report stands on several pages." in got[7] and "Agency report" in got[8]
+
+
 def test_odd_tables(spark):
     rows = [(1, None, None), (1, None, ""), (None, "no url", "<p>x"), (2, "http://a.example", "plain &lt;text&gt;")]
     df = spark.createDataFrame(rows, PAGES).withColumn("text", F.lit("clash")).withColumn("host", F.lit("kept"))
