@@ -9,9 +9,10 @@ Steps, each a Spark job over the previous step's written table:
 5. choose each candidate's F1-best threshold on validation, rank, freeze the
    winner as a bundle (model, threshold, parameters, seed);
 6. score test with the bundle, report metrics and the reviewer queue;
-7. explain the frozen model (importance agreement, local cases).
+7. explain the frozen model: built-in, permutation and SHAP importance, their
+   agreement, and the top contributions of selected test cases.
 
-Test rows are read only in step 6. Intermediate tables go to the shared
+Test rows are read only after the model is frozen, in steps 6 and 7. Intermediate tables go to the shared
 checkpoint folder, which also cuts the lineage between steps.
 """
 
@@ -26,18 +27,18 @@ from pyspark.sql import functions as F
 
 from payrisk.operators import cleaning as C
 from payrisk.operators import engineering as E
-from payrisk.operators import explain as XP
 from payrisk.operators import metrics as M
 from payrisk.operators import models as ML
 from payrisk.operators import profile as P
 from payrisk.operators import splitting as S
 from payrisk.operators.scoring import label_outcomes, risk_band
 from payrisk.operators.tuning import best_setting, draw_settings, search_many
+from payrisk.plans.explanation import write_explanations
 from payrisk.plans.preparation import SEED
 from payrisk.roles import MODEL_INPUTS, ROW_ID, TARGET
 from payrisk.session import data_key, work_dir
 from payrisk.sources import landing as L
-from payrisk.sources.bundle import save_bundle
+from payrisk.sources.bundle import Bundle, save_bundle
 from payrisk.sources.files import read_stage, write_report, write_stage
 from payrisk.sources.tables import read_checksums, read_feed_files, read_table
 
@@ -144,8 +145,7 @@ def run_detection(spark: SparkSession, data_dir: str, n_iter: int = 6, folds: in
     step("test_and_queue", "scored_test", scored.count(), t)
 
     t = time.time()
-    builtin = XP.builtin_importance(spark, cand.model, cand.prep.slot_names(), cand.prep.slot_groups())
-    write_report(XP.group_rollup(builtin, "importance"), reports, "builtin_importance_by_feature")
-    step("explain", "builtin_importance", builtin.count(), t)
+    frozen = Bundle(cand.model, decision, cand.prep.slot_names(), cand.prep.slot_groups())
+    step("explain", "method_agreement", write_explanations(spark, reports, bundle, name, frozen, train, validation, test, scored), t)
 
     return spark.createDataFrame(log, "step int, name string, output string, rows bigint, seconds double")

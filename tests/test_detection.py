@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from payrisk.plans.detection import run_detection
+from payrisk.roles import MODEL_INPUTS
+from payrisk.session import data_key, work_dir
+from payrisk.sources.files import read_report
 
 
 def test_run_detection_small_budget(spark, data_root):
@@ -15,3 +18,16 @@ def test_run_detection_small_budget(spark, data_root):
                      "select_and_freeze", "test_and_queue", "explain"]
     rows = {r["name"]: r["rows"] for r in out}
     assert rows["train_candidates"] > 0 and rows["test_and_queue"] > 0
+
+
+def test_the_frozen_model_is_explained_in_full(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    run_detection(spark, data, n_iter=1, folds=2, algorithms=("logistic",), strategies=("class_weight",))
+    report = lambda name: read_report(spark, work_dir(spark, "runs", data_key(data), "reports"), name)
+    assert {r["feature"] for r in report("permutation_importance").collect()} == set(MODEL_INPUTS)
+    assert {r["feature_group"] for r in report("global_shap_importance").collect()} == set(MODEL_INPUTS)
+    agreement = report("method_agreement")
+    assert agreement.count() == len(MODEL_INPUTS)
+    assert agreement.where("builtin_rank is null or permutation_rank is null or shap_rank is null").count() == 0
+    cases = report("local_explanations").groupBy("row_id").count().collect()
+    assert cases and all(r["count"] == 5 for r in cases)
