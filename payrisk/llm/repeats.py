@@ -6,8 +6,8 @@ id has it too, and removed windows that touch merge into maximal intervals.
 
 A chunk of a few thousand texts settles its own repeats first and sends each hash
 once, packed, so a passage that a third of all documents share stays small on its
-way. Hashes keep 48 bits beside those that choose the bucket, and buckets grow in
-number with the input.
+way. Hashes keep 56 bits; from 256 buckets on, the bucket tells the other eight. Buckets
+grow in number with the input.
 """
 
 from __future__ import annotations
@@ -24,22 +24,24 @@ from payrisk.llm.staging import read
 from payrisk.session import ship_by_value
 
 WINDOW = 13
+#: Bytes of each hash that are sent beside its bucket.
+SENT = 7
 #: Bytes of text whose windows one bucket holds.
 BUCKET_BYTES = 12 << 20
 LAST = (1 << 63) - 1
 
 
 def _pack(hashes: np.ndarray, order: np.ndarray, at: np.ndarray) -> bytes:
-    """Six bytes of each hash as they are; text numbers and positions in compressed byte planes."""
+    """The low bytes of each hash as they are; text numbers and positions in compressed byte planes."""
     small = np.concatenate([np.diff(order, prepend=0), np.diff(at, prepend=0)]).astype("<i4")
     planes = pa.compress(np.ascontiguousarray(small.view(np.uint8).reshape(-1, 4).T).tobytes(), "zstd", asbytes=True)
-    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes() + planes
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SENT].tobytes() + planes
 
 
 def _unpack(blob: bytes, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     hashes = np.zeros((n, 8), np.uint8)
-    hashes[:, :6] = np.frombuffer(blob, np.uint8, 6 * n).reshape(n, 6)
-    planes = pa.decompress(blob[6 * n:], 8 * n, "zstd", asbytes=True)
+    hashes[:, :SENT] = np.frombuffer(blob, np.uint8, SENT * n).reshape(n, SENT)
+    planes = pa.decompress(blob[SENT * n:], 8 * n, "zstd", asbytes=True)
     small = np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<i4").ravel()
     return hashes.view("<u8").ravel(), np.cumsum(small[:n]), np.cumsum(small[n:])
 

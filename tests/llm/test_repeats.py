@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from payrisk.llm import repeats, tokens
@@ -51,3 +52,10 @@ def test_text_outside_the_interval_is_unchanged(spark):
     assert got.columns == ["doc_id", "text", "id", "n_words", "n_removed"]
     assert sorted((r.doc_id or 9, r.text) for r in got.collect()) == [(1, passage), (2, ""), (2, "Before.\n\nAfter  it."), (9, ""), (9, "")]
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_hashes_that_differ_stay_apart_inside_a_bucket():
+    # With 256 buckets, equal top bytes share a bucket; all other bits must survive packing.
+    hashes = np.uint64(7 << 56) + (np.uint64(1) << np.arange(56, dtype=np.uint64))
+    sent, order, at = repeats._unpack(repeats._pack(hashes, np.arange(56), np.arange(56)), 56)
+    assert len(set(sent.tolist())) == 56 and order.tolist() == at.tolist() == list(range(56))
