@@ -2,7 +2,8 @@
 
 Files hold nothing but token ids of fixed width, with a separator after each document.
 Blocks of a file are searched side by side; a prefix scan over one row per block then
-tells each block where the document that reaches into it began.
+tells each block where the document that reaches into it began. The separators' places
+never leave their block.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from payrisk.llm.staging import stage
 from payrisk.session import ship_by_value
 
 #: Tokens in a block.
@@ -49,11 +51,14 @@ def document_lengths(spark: SparkSession, folder: str, separator: int, width: in
     files = spark.read.format("binaryFile").load(folder).select("path", F.floor(F.col("length") / width).alias("tokens")).where("tokens > 0")
     blocks = files.select("path", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("tokens") - 1) / BLOCK))).alias("block"))
     blocks = blocks.repartition("path", "block")
-    found = blocks.mapInArrow(_search(separator, width), "path string, block long, ends array<long>").join(files, "path")
-    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    found = stage(blocks.mapInArrow(_search(separator, width), "path string, block long, ends array<long>"), "separators")
     last = F.when(F.size("ends") > 0, F.element_at("ends", -1))
-    scan = found.withColumn("begun", F.coalesce(F.last(last, ignorenulls=True).over(before) + 1, F.lit(0))).withColumn(
-        "earlier", F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)))
+    # The scan sees two numbers of each block, so a file of any size is light work for its one task.
+    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = found.select("path", "block", last.alias("last"), F.size("ends").alias("n")).join(files, "path").select(
+        "path", "block", "tokens", F.coalesce(F.last("last", ignorenulls=True).over(before) + 1, F.lit(0)).alias("begun"),
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    scan = found.join(offsets, ["path", "block"])
     # The last block also ends what no separator ends.
     final = (F.col("block") == F.floor((F.col("tokens") - 1) / BLOCK)) & (F.coalesce(last + 1, F.col("begun")) < F.col("tokens"))
     ends = F.when(final, F.array_append("ends", F.col("tokens"))).otherwise(F.col("ends"))
