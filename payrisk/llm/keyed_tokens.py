@@ -17,6 +17,7 @@ import io
 import json
 import sys
 import uuid
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -72,7 +73,7 @@ class Encoder:
 
         self.tokenizer, self.kind = Tokenizer.from_str(tokenizer), f"<u{width}"
         self.known = np.empty(0, np.uint64)
-        self.first, self.size, self.ids = np.empty(0, np.int64), np.empty(0, np.int64), [np.empty(0, self.kind)]
+        self.first, self.size, self.ids = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, self.kind)
 
     def _learn(self, data: np.ndarray, pieces: tokens.Words) -> np.ndarray:
         """The place of each piece among those known, after adding the new ones."""
@@ -81,11 +82,16 @@ class Encoder:
         new = np.ones(len(found), bool)
         new[at < len(self.known)] = self.known[at[at < len(self.known)]] != found[at < len(self.known)]
         if new.any():
-            texts = [data[a:b].tobytes().decode() for a, b in zip(pieces.starts[where[new]], pieces.ends[where[new]])]
-            lists = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-            size = np.array([len(x) for x in lists])
-            first = sum(map(len, self.ids)) + np.cumsum(size) - size
-            self.ids = [np.concatenate(self.ids + [np.array([i for x in lists for i in x], self.kind)])]
+            size, ids, where = [], [self.ids], where[new]
+            # The library's own results are large; a few thousand pieces at a time keep them small.
+            for k in range(0, len(where), 5000):
+                texts = [data[a:b].tobytes().decode() for a, b in zip(pieces.starts[where[k:k + 5000]], pieces.ends[where[k:k + 5000]])]
+                lists = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+                size += map(len, lists)
+                ids.append(np.fromiter(chain.from_iterable(lists), self.kind))
+            size = np.array(size)
+            first = len(self.ids) + np.cumsum(size) - size
+            self.ids = np.concatenate(ids)
             self.known, self.first, self.size = (np.insert(a, at[new], b) for a, b in (
                 (self.known, found[new]), (self.first, first), (self.size, size)))
             at = np.searchsorted(self.known, found)
@@ -104,7 +110,7 @@ class Encoder:
             start, n = self.first[at[filled]], size[filled]
             step[0] = start[0]
             step[np.cumsum(n)[:-1]] = start[1:] - start[:-1] - n[:-1] + 1
-        ids = self.ids[0][np.cumsum(step)]
+        ids = self.ids[np.cumsum(step)]
         ends = np.append(0, np.cumsum(size))[np.searchsorted(pieces.starts, bounds)]
         return np.insert(ids, ends[1:], end), np.diff(ends) + 1
 
