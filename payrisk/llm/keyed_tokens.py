@@ -33,6 +33,8 @@ from payrisk.session import ship_by_value, work_dir
 #: Bytes of text in a shard, and keys in an index file.
 SHARD_BYTES = 64 << 20
 BUCKET_KEYS = 250_000
+#: Bytes of text that are encoded at a time.
+ENCODED = 1 << 20
 #: Ids that one read takes at most, beyond a single longer document.
 READ = 4 << 20
 NO_KEY = -1 << 63
@@ -126,7 +128,7 @@ def _write(folder: str, tokenizer: str, width: int, end: int):
         with store.open_output_stream(own) as out:
             for batch in batches:
                 encoder = encoder or Encoder(tokenizer, width)
-                for part, data, bounds in tokens.chunks(batch):
+                for part, data, bounds in tokens.chunks(batch, size=ENCODED):
                     ids, n = encoder.encode(data, bounds, end)
                     out.write(ids.tobytes())
                     yield pa.RecordBatch.from_pydict({"key": part.column("key"), "shard": pa.array(np.full(len(n), shard, np.int32)),
@@ -136,14 +138,10 @@ def _write(folder: str, tokenizer: str, width: int, end: int):
     return run
 
 
-def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return ((tokens.mix(keys.view(np.uint64)) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-
-
 def _with_bucket(buckets: int):
     def run(batches):
         for batch in batches:
-            yield batch.append_column("bucket", pa.array(_bucket(np.asarray(batch.column("key")), buckets)))
+            yield batch.append_column("bucket", pa.array(tokens.bucket(tokens.mix(np.asarray(batch.column("key")).view(np.uint64)), buckets)))
     return run
 
 
@@ -190,7 +188,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end: int = 1) ->
         total += n
     first = spark.createDataFrame(firsts, "shard int, first long")
     whole = entries.join(first, "shard").groupBy("key").agg(F.min(F.col("first") + F.col("at")).alias("start"), F.sum("n").alias("n"))
-    dealt = whole.mapInArrow(_with_bucket(buckets), "key long, start long, n long, bucket long")
+    dealt = whole.mapInArrow(_with_bucket(buckets), "key long, start long, n long, bucket int")
     dealt.groupBy("bucket").applyInArrow(_index(folder), "keys long").agg(F.sum("keys")).collect()
     _save(folder, "layout.json", json.dumps({"width": width, "buckets": buckets, "shards": firsts}).encode())
 
@@ -245,7 +243,7 @@ def read_tokens(keys: DataFrame, folder: str) -> DataFrame:
         ship_by_value(module)
     layout = json.loads(_load(folder, "layout.json"))
     wanted = keys.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_KEY)).alias("key")).distinct()
-    dealt = wanted.mapInArrow(_with_bucket(layout["buckets"]), "key long, bucket long")
+    dealt = wanted.mapInArrow(_with_bucket(layout["buckets"]), "key long, bucket int")
     found = dealt.groupBy("bucket").applyInArrow(_find(folder), "key long, start long, n long")
     near = found.repartition(F.floor(F.col("start") / READ)).sortWithinPartitions("start")
     out = near.mapInArrow(_fetch(folder, layout["width"], layout["shards"]), "key long, start long, n long, ids binary")

@@ -7,8 +7,8 @@ words are dealt to buckets by hash, each bucket builds a trie of its words and t
 words before them, and every token is scored where its word lives. No model is ever
 whole on one machine, and it grows with the corpus.
 
-A word that would fill more than one bucket is dealt by the pair (v, w) instead; with
-B buckets there are fewer than B such words, so their counts can travel with the task.
+Words with more than HEAVY tokens are dealt by the pair (v, w) instead, and pairs with more than
+HEAVY tokens by their text as well. Both are counted first, and their counts travel with the task.
 """
 
 from __future__ import annotations
@@ -28,20 +28,20 @@ from payrisk.session import ship_by_value
 
 #: Bytes of text whose words one bucket holds.
 BUCKET_BYTES = 12 << 20
+#: Words and pairs of words with more tokens than this are spread over all buckets.
+HEAVY = 200_000
+#: Pairs that are looked up at a time.
+SLICE = 100_000
 #: The end of a text, which is also what stands before its first word.
 END = np.uint64(0x5BD1E9955BD1E995)
 LOW48 = np.uint64((1 << 48) - 1)
 
-COUNTS = "bucket int, words binary, counts binary"
-TOTALS = "n long, distinct long, words array<long>, counts array<long>"
+COUNTS = "bucket int, keys binary, tokens binary, learnt binary"
+TOTALS = "n long, distinct long, keys array<long>, counts array<long>"
 BLOCKS = "bucket int, texts binary, words binary, runs binary, before binary, number binary"
 SCORES = "doc_id long, version int, train boolean, texts long, n_tokens long, n_known long, base double, score double"
 
 
-def _bucket(h: np.ndarray, buckets: int) -> np.ndarray:
-    return ((h >> np.uint64(48)) * np.uint64(buckets) >> np.uint64(16)).astype(np.int32)
-
-
 def _squeeze(x: np.ndarray, kind: str = "<u4") -> bytes:
     """Compressed byte planes: the high bytes of small numbers cost nothing."""
     x = np.ascontiguousarray(x.astype(kind))
@@ -60,60 +60,95 @@ def _split(sorted_keys: np.ndarray):
     return zip(cuts, np.append(cuts[1:], len(sorted_keys)))
 
 
-def _count(buckets: int):
-    """Word counts of training texts, added up in the task before they leave it."""
-    def send(words, counts):
-        bucket = _bucket(words, buckets)
-        rows = [(int(bucket[a]), words[a:b].tobytes(), _squeeze(counts[a:b])) for a, b in _split(bucket)]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))],
-                                          ["bucket", "words", "counts"])
+def _stream(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every token, ends included, with a 32-bit code of the one before it and the text it stands in."""
+    w, texts = tokens.Words(data, bounds, lower=True), len(bounds) - 1
+    stream, text = np.full(len(w.hashes) + texts, END), np.empty(len(w.hashes) + texts, np.int64)
+    at = np.arange(len(w.hashes)) + w.text
+    stream[at], text[at] = w.hashes, w.text
+    text[w.first[1:] + np.arange(texts)] = np.arange(texts)
+    return stream, (tokens.mix(np.concatenate([[END], stream[:-1]])) >> np.uint64(32)).astype(np.uint32), text
+
+
+def _pair(words: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """One hash of a word's low bits and the code of the word before it."""
+    return tokens.mix((words & LOW48) ^ tokens.mix(before.astype(np.uint64) + np.uint64(1)))
+
+
+def _among(x: np.ndarray, few: np.ndarray) -> np.ndarray:
+    """Which of ``x`` are in the sorted array ``few``."""
+    return few[np.minimum(np.searchsorted(few, x), len(few) - 1)] == x if len(few) else np.zeros(len(x), bool)
+
+
+def _count(buckets: int, heavy: np.ndarray | None = None):
+    """How often each word stands in all texts and in training texts; with ``heavy``, each pair that ends in one of these.
+
+    Counts are added up in the task before they leave it.
+    """
+    def send(keys, counts):
+        bucket = tokens.bucket(keys, buckets)
+        rows = [(int(bucket[a]), keys[a:b].tobytes(), _squeeze(counts[0, a:b]), _squeeze(counts[1, a:b])) for a, b in _split(bucket)]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
+                                          ["bucket", "keys", "tokens", "learnt"])
 
     def run(batches):
-        words, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+        keys, counts = np.empty(0, np.uint64), np.empty((2, 0), np.int64)
         for batch in batches:
             for part, data, bounds in tokens.chunks(batch):
-                new, n = np.unique(np.append(tokens.Words(data, bounds, lower=True).hashes, np.full(part.num_rows, END)), return_counts=True)
-                words, place = np.unique(np.concatenate([words, new]), return_inverse=True)
-                counts = np.bincount(place, np.concatenate([counts, n]), len(words)).astype(np.int64)
-                if len(words) > 1_500_000:
-                    yield send(words, counts)
-                    words, counts = words[:0], counts[:0]
-        if len(words):
-            yield send(words, counts)
+                new, before, text = _stream(data, bounds)
+                learn = part.column("train").to_numpy(zero_copy_only=False)[text]
+                if heavy is not None:
+                    often = _among(new, heavy)
+                    new, learn = _pair(new[often], before[often]), learn[often]
+                found, place = np.unique(new, return_inverse=True)
+                own = np.stack([np.bincount(place, minlength=len(found)), np.bincount(place, learn, len(found)).astype(np.int64)])
+                keys, place = np.unique(np.concatenate([keys, found]), return_inverse=True)
+                counts = np.stack([np.bincount(place, np.concatenate(x), len(keys)).astype(np.int64) for x in zip(counts, own)])
+                if len(keys) > 1_000_000:
+                    yield send(keys, counts)
+                    keys, counts = keys[:0], counts[:, :0]
+        if len(keys):
+            yield send(keys, counts)
 
     return run
 
 
 def _total(key, table):
-    """Tokens and distinct words of a bucket, and its most frequent words."""
-    words = np.concatenate([np.frombuffer(b, np.uint64) for b in table.column("words").to_pylist()])
-    counts = np.concatenate([_expand(b) for b in table.column("counts").to_pylist()])
-    words, place = np.unique(words, return_inverse=True)
-    counts = np.bincount(place, counts).astype(np.int64)
-    top = np.argsort(-counts, kind="stable")[:1000]
-    return pa.table({"n": pa.array([int(counts.sum())]), "distinct": pa.array([len(words)]),
-                     "words": pa.array([words[top].view(np.int64).tolist()], pa.list_(pa.int64())), "counts": pa.array([counts[top].tolist()], pa.list_(pa.int64()))})
+    """Training tokens and distinct training words of a bucket, and the training counts of its heavy words."""
+    keys = np.concatenate([np.frombuffer(b, np.uint64) for b in table.column("keys").to_pylist()])
+    keys, place = np.unique(keys, return_inverse=True)
+    every, learnt = (np.bincount(place, np.concatenate([_expand(b) for b in table.column(c).to_pylist()])).astype(np.int64) for c in ("tokens", "learnt"))
+    top = np.flatnonzero(every > HEAVY)
+    return pa.table({"n": pa.array([int(learnt.sum())]), "distinct": pa.array([int((learnt > 0).sum())]),
+                     "keys": pa.array([keys[top].view(np.int64).tolist()], pa.list_(pa.int64())), "counts": pa.array([learnt[top].tolist()], pa.list_(pa.int64()))})
+
 
+def _counted(docs: DataFrame, buckets: int, heavy: np.ndarray | None = None) -> tuple[int, int, np.ndarray, np.ndarray]:
+    """Training tokens, distinct ones, and the heavy ones among all, sorted, with their training counts."""
+    rows = docs.select("text", "train").mapInArrow(_count(buckets, heavy), COUNTS).groupBy("bucket").applyInArrow(_total, TOTALS).collect()
+    keys = np.array([k for r in rows for k in r["keys"]], np.int64).view(np.uint64)
+    counts = np.array([c for r in rows for c in r["counts"]], np.int64)
+    order = np.argsort(keys)
+    return sum(r.n for r in rows), sum(r.distinct for r in rows), keys[order], counts[order]
 
-def _deal(buckets: int, heavy: np.ndarray):
+
+def _deal(buckets: int, heavy: np.ndarray, heavy_pairs: np.ndarray):
     """Every token with the word before it, by bucket and word."""
     kinds = [pa.int32()] + [pa.binary()] * 5
 
     def run(batches):
         for batch in batches:
             for part, data, bounds in tokens.chunks(batch):
-                w = tokens.Words(data, bounds, lower=True)
-                n = len(w.hashes) + part.num_rows
-                stream, text = np.full(n, END), np.empty(n, np.int64)
-                at = np.arange(len(w.hashes)) + w.text
-                stream[at], text[at] = w.hashes, w.text
-                text[w.first[1:] + np.arange(part.num_rows)] = np.arange(part.num_rows)
-                before = np.concatenate([[END], stream[:-1]])
-                bucket = _bucket(stream, buckets)
-                often = np.isin(stream, heavy)
-                bucket[often] = _bucket(tokens.mix(stream[often] ^ tokens.mix(before[often])), buckets)
-                order = np.lexsort((stream, bucket))
+                stream, before, text = _stream(data, bounds)
                 ids, versions, train = (part.column(c).to_numpy(zero_copy_only=False) for c in ("id", "version", "train"))
+                bucket = tokens.bucket(stream, buckets)
+                often = np.flatnonzero(_among(stream, heavy))
+                pair = _pair(stream[often], before[often])
+                bucket[often] = tokens.bucket(pair, buckets)
+                most = _among(pair, heavy_pairs)
+                own = tokens.mix(ids.view(np.uint64) ^ versions.astype(np.uint64))[text[often[most]]]
+                bucket[often[most]] = tokens.bucket(tokens.mix(pair[most] ^ own), buckets)
+                order = np.lexsort((stream, bucket))
                 rows = []
                 for a, b in _split(bucket[order]):
                     x = order[a:b]
@@ -121,8 +156,7 @@ def _deal(buckets: int, heavy: np.ndarray):
                     used, number = np.unique(text[x], return_inverse=True)
                     texts = _squeeze(ids[used], "<i8"), versions[used].astype("<i4").tobytes(), np.packbits(train[used]).tobytes()
                     rows.append((int(bucket[x[0]]), b"".join(len(t).to_bytes(4, "little") + t for t in texts),
-                                 words.view(np.uint8).reshape(-1, 8)[:, :6].tobytes(), _squeeze(runs),
-                                 (tokens.mix(before[x]) >> np.uint64(32)).astype("<u4").tobytes(), _squeeze(number)))
+                                 words.view(np.uint8).reshape(-1, 8)[:, :6].tobytes(), _squeeze(runs), before[x].astype("<u4").tobytes(), _squeeze(number)))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
                                                  ["bucket", "texts", "words", "runs", "before", "number"])
     return run
@@ -148,23 +182,18 @@ class Trie:
     adds the same base and searches its successor between two pointers.
     """
 
-    def __init__(self, words, before, prior_words, prior_counts, total: float, strength: float, file):
+    def __init__(self, words, before, seen, prior_words, prior_counts, total: float, strength: float, file):
+        """``words`` and ``before`` are distinct sorted pairs, ``seen`` their training counts, all above 0."""
         self.strength, self.unseen = strength, 0.5 / total
-        pairs = np.stack([words, before.astype(np.uint64)])
-        order = np.lexsort(pairs[::-1])
-        pairs = pairs[:, order]
-        new = np.concatenate([[True], (pairs[:, 1:] != pairs[:, :-1]).any(axis=0)])[:len(order)]
-        seen = np.diff(np.append(np.flatnonzero(new), len(order)))
-        pairs = pairs[:, new]
-        level = np.union1d(pairs[0], prior_words)
-        parent = np.searchsorted(level, pairs[0])
+        level = np.union1d(words, prior_words)
+        parent = np.searchsorted(level, words)
         counts = np.bincount(parent, seen, len(level))
         counts[np.searchsorted(level, prior_words)] = prior_counts
         first = np.searchsorted(parent, np.arange(len(level) + 1))
-        last = np.where(np.diff(first) > 0, pairs[1][np.maximum(first[1:], 1) - 1] if len(seen) else 0, 0).astype(np.uint64)
+        last = np.where(np.diff(first) > 0, before[np.maximum(first[1:], 1) - 1] if len(seen) else 0, 0).astype(np.uint64)
         base = np.concatenate([[np.uint64(0)], np.cumsum(last)])
         prior = (counts + 0.5) / total
-        self.words, self.pointers, self.before = EliasFano.of(level), EliasFano.of(first), EliasFano.of(base[parent] + pairs[1])
+        self.words, self.pointers, self.before = EliasFano.of(level), EliasFano.of(first), EliasFano.of(base[parent] + before)
         self.counts = counts.astype(np.int64)
         self.alone = Quantised(np.log10(strength * prior))
         self.context = Quantised(np.log10(counts + strength))
@@ -206,13 +235,13 @@ def _mapped(x: np.ndarray, file) -> np.ndarray:
     return np.memmap(file, x.dtype, "r", at, x.shape)
 
 
-def _score(total: float, strength: float, heavy: np.ndarray, heavy_counts: np.ndarray):
+def _score(total: float, strength: float, heavy: np.ndarray, heavy_counts: np.ndarray, heavy_pairs: np.ndarray, pair_counts: np.ndarray):
     """Build one bucket's trie from its training texts and score all its tokens."""
     low = heavy & LOW48
     order = np.argsort(low)
 
     def run(key, table):
-        words, before, text, ids, versions, train, offset = [], [], [], [], [], [], 0
+        words, runs, before, text, ids, versions, train, offset = [], [], [], [], [], [], [], 0
         for r in table.to_pylist():
             parts, at = [], 0
             while at < len(r["texts"]):
@@ -222,24 +251,42 @@ def _score(total: float, strength: float, heavy: np.ndarray, heavy_counts: np.nd
             own = _expand(parts[0], "<i8")
             w = np.zeros((len(r["words"]) // 6, 8), np.uint8)
             w[:, :6] = np.frombuffer(r["words"], np.uint8).reshape(-1, 6)
-            words.append(np.repeat(w.view("<u8").ravel(), _expand(r["runs"])))
+            words.append(w.view("<u8").ravel())
+            runs.append(_expand(r["runs"]))
             before.append(np.frombuffer(r["before"], "<u4"))
-            text.append(_expand(r["number"]).astype(np.int64) + offset)
+            text.append(_expand(r["number"]) + np.uint32(offset))
             ids.append(own)
             versions.append(np.frombuffer(parts[1], "<i4"))
             train.append(np.unpackbits(np.frombuffer(parts[2], np.uint8), count=len(own)).astype(bool))
             offset += len(own)
-        words, before, text, ids, versions, train = map(np.concatenate, (words, before, text, ids, versions, train))
-        learn = train[text]
+        words, runs, before, text, ids, versions, train = map(np.concatenate, (words, runs, before, text, ids, versions, train))
+        # Equal pairs are looked up once: a pair is the number of its word, then the code before it.
+        words, number = np.unique(words, return_inverse=True)
+        pairs = np.repeat(number.astype(np.uint64) << np.uint64(32), runs) | before
+        ends = np.bincount(text[pairs >> np.uint64(32) == np.searchsorted(words, END & LOW48)], minlength=offset) if (END & LOW48) in words else np.zeros(offset)
+        del before, runs, number
+        by_pair = np.argsort(pairs)
+        pairs, text = pairs[by_pair], text[by_pair]
+        del by_pair
+        first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
+        times = np.diff(np.append(first, len(pairs)))
+        pairs = pairs[first]
+        word, code = words[(pairs >> np.uint64(32)).astype(np.int64)], pairs & np.uint64(0xFFFFFFFF)
+        seen = np.add.reduceat(train[text], first, dtype=np.int64)
+        spread = _pair(word, code)
+        most = _among(spread, heavy_pairs)
+        seen[most] = pair_counts[np.searchsorted(heavy_pairs, spread[most])]
+        met = seen > 0
+        counts, score = np.empty(len(pairs), np.int64), np.empty(len(pairs))
         with tempfile.TemporaryFile() as file:
-            trie = Trie(words[learn], before[learn], low[order], heavy_counts[order], total, strength, file)
-            counts, score = trie.look_up(words, before)
+            trie = Trie(word[met], code[met], seen[met], low[order], heavy_counts[order], total, strength, file)
+            for a in range(0, len(pairs), SLICE):
+                counts[a:a + SLICE], score[a:a + SLICE] = trie.look_up(word[a:a + SLICE], code[a:a + SLICE])
             del trie
-        summed = lambda x: np.bincount(text, x, offset)
-        base = np.log10((counts + 0.5) / total)
-        whole = lambda x: pa.array(summed(x).astype(np.int64))
-        return pa.table({"doc_id": ids, "version": versions, "train": train, "texts": whole(words == END & LOW48),
-                         "n_tokens": whole(np.ones(len(text))), "n_known": whole(counts > 0), "base": summed(base), "score": summed(score)})
+        summed = lambda x: np.bincount(text, np.repeat(x, times), offset)
+        whole = lambda x: pa.array(x.astype(np.int64))
+        return pa.table({"doc_id": ids, "version": versions, "train": train, "texts": whole(ends), "n_tokens": whole(np.bincount(text, minlength=offset)),
+                         "n_known": whole(summed(counts > 0)), "base": summed(np.log10((counts + 0.5) / total)), "score": summed(score)})
 
     return run
 
@@ -259,12 +306,10 @@ def score_texts(docs: DataFrame, strength: float = 2000.0) -> DataFrame:
                        F.coalesce("train", F.lit(False)).alias("train"), text.alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(-(-size // BUCKET_BYTES) or 1)
-    counted = docs.where("train").select("text").mapInArrow(_count(buckets), COUNTS).groupBy("bucket").applyInArrow(_total, TOTALS).collect()
-    n, distinct = sum(r.n for r in counted), sum(r.distinct for r in counted)
-    heavy = {w: c for r in counted for w, c in zip(r.words, r.counts) if c * buckets > n and buckets > 1}
-    words, counts = np.array(list(heavy), np.int64).view(np.uint64), np.array(list(heavy.values()), np.int64)
-    parts = docs.mapInArrow(_deal(buckets, words), BLOCKS).groupBy("bucket").applyInArrow(
-        _score(n + 0.5 * (distinct + 1), strength, words, counts), SCORES)
+    n, distinct, heavy, counts = _counted(docs, buckets)
+    _, _, pairs, pair_counts = _counted(docs, buckets, heavy)
+    parts = docs.mapInArrow(_deal(buckets, heavy, pairs), BLOCKS).groupBy("bucket").applyInArrow(
+        _score(n + 0.5 * (distinct + 1), strength, heavy, counts, pairs, pair_counts), SCORES)
     whole = parts.groupBy("doc_id", "version", "train").agg(*[F.sum(c).alias(c) for c in ("texts", "n_tokens", "n_known", "base", "score")])
     # Repeated rows were summed together; each gets its share.
     each = F.explode(F.array_repeat(F.lit(1), F.col("texts").cast("int")))

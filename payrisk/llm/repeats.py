@@ -80,7 +80,7 @@ def _send(buckets: int):
                 text = words.text[at]
                 where = at - words.first[text]
                 settled = _later(hashes, ids[text])
-                bucket = ((hashes >> np.uint64(48)) * np.uint64(buckets) >> np.uint64(16)).astype(np.int32)
+                bucket = tokens.bucket(hashes, buckets)
                 bucket[settled] = -1 - int(hashes[0] % np.uint64(buckets))
                 order = np.argsort(bucket, kind="stable")
                 cuts = np.flatnonzero(np.diff(bucket[order], prepend=-buckets - 9))

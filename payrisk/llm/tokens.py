@@ -24,6 +24,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def bucket(h: np.ndarray, buckets: int) -> np.ndarray:
+    """Deal hashes to ``buckets`` in their order, by their upper half."""
+    return ((h >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+
+
 class Words:
     """The words of consecutive texts: byte spans, hashes, and the text each belongs to."""
 
@@ -58,14 +63,14 @@ class Words:
         return mix(h[at]), at
 
 
-def chunks(batch: pa.RecordBatch, column: str = "text"):
-    """(slice of the batch, bytes, bounds) for runs of texts of about CHUNK bytes; null is empty."""
+def chunks(batch: pa.RecordBatch, column: str = "text", size: int | None = None):
+    """(slice of the batch, bytes, bounds) for runs of texts of about ``size`` (CHUNK) bytes; null is empty."""
+    limit = size or CHUNK
     texts = batch.column(column).fill_null("").cast(pa.large_binary())
-    size = texts.offset + len(texts) + 1
-    offsets = np.frombuffer(texts.buffers()[1], np.int64, size)[texts.offset:] if len(texts) else np.zeros(1, np.int64)
+    offsets = np.frombuffer(texts.buffers()[1], np.int64, texts.offset + len(texts) + 1)[texts.offset:] if len(texts) else np.zeros(1, np.int64)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     a = 0
     while a < len(texts):
-        b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + CHUNK, side="right")) - 1)
+        b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + limit, side="right")) - 1)
         yield batch.slice(a, b - a), data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
         a = b

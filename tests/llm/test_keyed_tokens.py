@@ -40,9 +40,8 @@ def made_up():
 def test_ids_equal_those_of_whole_texts(spark, monkeypatch, tmp_path, tokenizer):
     from tokenizers import Tokenizer
 
-    for name, value in (("SHARD_BYTES", 3000), ("BUCKET_KEYS", 40), ("READ", 50)):
+    for name, value in (("SHARD_BYTES", 3000), ("BUCKET_KEYS", 40), ("READ", 50), ("ENCODED", 500)):
         monkeypatch.setattr(keyed_tokens, name, value)
-    monkeypatch.setattr(tokens, "CHUNK", 500)
     whole = Tokenizer.from_str(tokenizer)
     docs = [(i * 7 - 300, t) for i, t in made_up()] + [(9999, None), (None, "no key")]
     df = spark.createDataFrame(docs, "doc_id long, text string").withColumn("key", F.lit("clash"))

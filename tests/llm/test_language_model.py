@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,9 +35,11 @@ def plain(docs, strength):
     return out
 
 
-@pytest.mark.parametrize("bucket_bytes", [1 << 20, 3000])
-def test_equals_plain_counting(spark, monkeypatch, bucket_bytes):
+@pytest.mark.parametrize("bucket_bytes, heavy", [(1 << 20, 1 << 20), (3000, 300), (3000, 20)])
+def test_equals_plain_counting(spark, monkeypatch, bucket_bytes, heavy):
     monkeypatch.setattr(language_model, "BUCKET_BYTES", bucket_bytes)
+    monkeypatch.setattr(language_model, "HEAVY", heavy)
+    monkeypatch.setattr(language_model, "SLICE", 50)
     monkeypatch.setattr(tokens, "CHUNK", 2000)
     # Invented texts in which one word is a third of all, beside empty and unseen ones.
     rng = random.Random(4)
@@ -52,6 +55,30 @@ def test_equals_plain_counting(spark, monkeypatch, bucket_bytes):
         assert got[i][4] == pytest.approx(want[i][4], abs=2e-4 * want[i][0])
 
 
+def test_one_pair_as_half_of_all_tokens(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BUCKET_BYTES", 4000)
+    monkeypatch.setattr(language_model, "HEAVY", 200)
+    # Invented texts in which "of the" is everywhere, some of them held out.
+    docs = [(i, "of the " * 12 + f"x{i % 7}", i % 5 != 1) for i in range(400)]
+    df = spark.createDataFrame(docs, DOCS)
+    want = plain(docs, 2000.0)
+    for r in score_texts(df).collect():
+        assert (r.n_tokens, r.n_known) == want[r.doc_id][:2] and r.score == pytest.approx(want[r.doc_id][4], abs=5e-3)
+    _, _, words, _ = language_model._counted(df, 9)
+    _, _, pairs, counts = language_model._counted(df, 9, words)
+    assert len(pairs) == 3 and counts.tolist().count(12 * 320) == 1
+    keyed = df.select(F.col("doc_id").alias("id"), F.hash("text").alias("version"), "train", "text")
+    dealt = keyed.mapInArrow(language_model._deal(9, words, pairs), language_model.BLOCKS)
+    sizes = [r.n for r in dealt.groupBy("bucket").agg(F.sum(F.length("before") / 4).alias("n")).collect()]
+    assert len(sizes) == 9 and max(sizes) < 2 * sum(sizes) / 9
+
+
+def test_buckets_keep_growing_in_number():
+    h = tokens.mix(np.arange(400_000, dtype=np.uint64))
+    bucket = tokens.bucket(h, 200_000)
+    assert len(set(bucket.tolist())) > 150_000 and bucket.min() >= 0 and bucket.max() < 200_000
+
+
 def test_word_order_helps_on_held_out_texts(spark):
     # Invented texts in which each word mostly follows from the one before.
     rng = random.Random(6)
