@@ -27,19 +27,22 @@ from payrisk.llm.staging import read
 from payrisk.session import ship_by_value
 
 #: Bytes of text whose words one bucket holds.
-BUCKET_BYTES = 12 << 20
+BUCKET_BYTES = 16 << 20
 #: Words and pairs of words with more tokens than this are spread over all buckets.
 HEAVY = 200_000
 #: Pairs that are looked up at a time.
 SLICE = 100_000
 #: The end of a text, which is also what stands before its first word.
 END = np.uint64(0x5BD1E9955BD1E995)
+#: Steps to which logarithms are rounded on their way.
+STEP = 2.0 ** -24
 LOW48 = np.uint64((1 << 48) - 1)
 
 COUNTS = "bucket int, keys binary, tokens binary, learnt binary"
 TOTALS = "n long, distinct long, keys array<long>, counts array<long>"
 BLOCKS = "bucket int, texts binary, words binary, runs binary, before binary, number binary"
-SCORES = "doc_id long, version int, train boolean, texts long, n_tokens long, n_known long, base double, score double"
+PARTS = "part int, sums binary"
+SCORES = "doc_id long, train boolean, texts long, n_tokens long, n_known long, base double, score double"
 
 
 def _squeeze(x: np.ndarray, kind: str = "<u4") -> bytes:
@@ -55,6 +58,20 @@ def _expand(blob: bytes, kind: str = "<u4") -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(size, n).T).view(kind).ravel()
 
 
+def _bound(*blobs: bytes) -> bytes:
+    """Several blobs as one, each after its length."""
+    return b"".join(len(b).to_bytes(4, "little") + b for b in blobs)
+
+
+def _unbound(blob: bytes) -> list[bytes]:
+    out, at = [], 0
+    while at < len(blob):
+        n = int.from_bytes(blob[at:at + 4], "little")
+        out.append(blob[at + 4:at + 4 + n])
+        at += 4 + n
+    return out
+
+
 def _split(sorted_keys: np.ndarray):
     cuts = np.flatnonzero(np.concatenate([[True], sorted_keys[1:] != sorted_keys[:-1]])) if len(sorted_keys) else np.empty(0, int)
     return zip(cuts, np.append(cuts[1:], len(sorted_keys)))
@@ -155,7 +172,7 @@ def _deal(buckets: int, heavy: np.ndarray, heavy_pairs: np.ndarray):
                     words, runs = np.unique(stream[x], return_counts=True)
                     used, number = np.unique(text[x], return_inverse=True)
                     texts = _squeeze(ids[used], "<i8"), versions[used].astype("<i4").tobytes(), np.packbits(train[used]).tobytes()
-                    rows.append((int(bucket[x[0]]), b"".join(len(t).to_bytes(4, "little") + t for t in texts),
+                    rows.append((int(bucket[x[0]]), _bound(*texts),
                                  words.view(np.uint8).reshape(-1, 8)[:, :6].tobytes(), _squeeze(runs), before[x].astype("<u4").tobytes(), _squeeze(number)))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
                                                  ["bucket", "texts", "words", "runs", "before", "number"])
@@ -235,20 +252,16 @@ def _mapped(x: np.ndarray, file) -> np.ndarray:
     return np.memmap(file, x.dtype, "r", at, x.shape)
 
 
-def _score(total: float, strength: float, heavy: np.ndarray, heavy_counts: np.ndarray, heavy_pairs: np.ndarray, pair_counts: np.ndarray):
-    """Build one bucket's trie from its training texts and score all its tokens."""
+def _score(parts: int, total: float, strength: float, heavy: np.ndarray, heavy_counts: np.ndarray, heavy_pairs: np.ndarray, pair_counts: np.ndarray):
+    """Build one bucket's trie from its training texts, score all its tokens, and pack each text's sums by part."""
     low = heavy & LOW48
     order = np.argsort(low)
 
     def run(key, table):
         words, runs, before, text, ids, versions, train, offset = [], [], [], [], [], [], [], 0
         for r in table.to_pylist():
-            parts, at = [], 0
-            while at < len(r["texts"]):
-                n = int.from_bytes(r["texts"][at:at + 4], "little")
-                parts.append(r["texts"][at + 4:at + 4 + n])
-                at += 4 + n
-            own = _expand(parts[0], "<i8")
+            header = _unbound(r["texts"])
+            own = _expand(header[0], "<i8")
             w = np.zeros((len(r["words"]) // 6, 8), np.uint8)
             w[:, :6] = np.frombuffer(r["words"], np.uint8).reshape(-1, 6)
             words.append(w.view("<u8").ravel())
@@ -256,14 +269,14 @@ def _score(total: float, strength: float, heavy: np.ndarray, heavy_counts: np.nd
             before.append(np.frombuffer(r["before"], "<u4"))
             text.append(_expand(r["number"]) + np.uint32(offset))
             ids.append(own)
-            versions.append(np.frombuffer(parts[1], "<i4"))
-            train.append(np.unpackbits(np.frombuffer(parts[2], np.uint8), count=len(own)).astype(bool))
+            versions.append(np.frombuffer(header[1], "<i4"))
+            train.append(np.unpackbits(np.frombuffer(header[2], np.uint8), count=len(own)).astype(bool))
             offset += len(own)
         words, runs, before, text, ids, versions, train = map(np.concatenate, (words, runs, before, text, ids, versions, train))
+        ends = np.bincount(text[np.repeat(words == END & LOW48, runs)], minlength=offset)
         # Equal pairs are looked up once: a pair is the number of its word, then the code before it.
         words, number = np.unique(words, return_inverse=True)
         pairs = np.repeat(number.astype(np.uint64) << np.uint64(32), runs) | before
-        ends = np.bincount(text[pairs >> np.uint64(32) == np.searchsorted(words, END & LOW48)], minlength=offset) if (END & LOW48) in words else np.zeros(offset)
         del before, runs, number
         by_pair = np.argsort(pairs)
         pairs, text = pairs[by_pair], text[by_pair]
@@ -284,13 +297,34 @@ def _score(total: float, strength: float, heavy: np.ndarray, heavy_counts: np.nd
                 counts[a:a + SLICE], score[a:a + SLICE] = trie.look_up(word[a:a + SLICE], code[a:a + SLICE])
             del trie
         summed = lambda x: np.bincount(text, np.repeat(x, times), offset)
-        whole = lambda x: pa.array(x.astype(np.int64))
-        return pa.table({"doc_id": ids, "version": versions, "train": train, "texts": whole(ends), "n_tokens": whole(np.bincount(text, minlength=offset)),
-                         "n_known": whole(summed(counts > 0)), "base": summed(np.log10((counts + 0.5) / total)), "score": summed(score)})
+        columns = np.stack([train, ends, np.bincount(text, minlength=offset), summed(counts > 0),
+                            np.rint(summed(np.log10((counts + 0.5) / total)) / STEP), np.rint(summed(score) / STEP)]).astype(np.int64)
+        part = (tokens.mix(ids.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+        by_part = np.lexsort((versions, ids, part))
+        rows = []
+        for a, b in _split(part[by_part]):
+            x = by_part[a:b]
+            rows.append((int(part[x[0]]), _bound(_squeeze(np.diff(ids[x], prepend=0), "<i8"), versions[x].astype("<i4").tobytes(),
+                                                 *[_squeeze(c[x], "<i8") for c in columns])))
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary()))], ["part", "sums"])
 
     return run
 
 
+def _gather(key, table):
+    """Add up what the buckets found for each text."""
+    blobs = [_unbound(b) for b in table.column("sums").to_pylist()]
+    ids = np.concatenate([np.cumsum(_expand(b[0], "<i8")) for b in blobs])
+    versions = np.concatenate([np.frombuffer(b[1], "<i4") for b in blobs])
+    train, *sums = (np.concatenate([_expand(b[k], "<i8") for b in blobs]) for k in range(2, 8))
+    order = np.lexsort((train, versions, ids))
+    keys = np.stack([ids, versions, train])[:, order]
+    first = np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)]))
+    texts, n_tokens, n_known, base, score = (np.add.reduceat(x[order], first) for x in sums)
+    return pa.table({"doc_id": keys[0, first], "train": keys[2, first] > 0, "texts": texts, "n_tokens": n_tokens, "n_known": n_known,
+                     "base": base * STEP, "score": score * STEP})
+
+
 def score_texts(docs: DataFrame, strength: float = 2000.0) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text, train) with a model of those where ``train``.
 
@@ -308,9 +342,9 @@ def score_texts(docs: DataFrame, strength: float = 2000.0) -> DataFrame:
     buckets = int(-(-size // BUCKET_BYTES) or 1)
     n, distinct, heavy, counts = _counted(docs, buckets)
     _, _, pairs, pair_counts = _counted(docs, buckets, heavy)
-    parts = docs.mapInArrow(_deal(buckets, heavy, pairs), BLOCKS).groupBy("bucket").applyInArrow(
-        _score(n + 0.5 * (distinct + 1), strength, heavy, counts, pairs, pair_counts), SCORES)
-    whole = parts.groupBy("doc_id", "version", "train").agg(*[F.sum(c).alias(c) for c in ("texts", "n_tokens", "n_known", "base", "score")])
+    sums = docs.mapInArrow(_deal(buckets, heavy, pairs), BLOCKS).groupBy("bucket").applyInArrow(
+        _score(buckets, n + 0.5 * (distinct + 1), strength, heavy, counts, pairs, pair_counts), PARTS)
+    whole = sums.groupBy("part").applyInArrow(_gather, SCORES)
     # Repeated rows were summed together; each gets its share.
     each = F.explode(F.array_repeat(F.lit(1), F.col("texts").cast("int")))
     return whole.select(
