@@ -51,6 +51,11 @@ def _let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def _draw(h: Column, level: int) -> Column:
+    """A number in [0, 1) of an item's own for each level: one used again would favour some items."""
+    return F.pmod(F.xxhash64(h, F.lit(level)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+
+
 def _settled(p: Column) -> Column:
     return F.when(p < EPS, F.lit(0.0)).when(p > 1 - EPS, F.lit(1.0)).otherwise(p)
 
@@ -111,17 +116,17 @@ def copies(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copies: in
         F.ceil(F.col("n_items") / BLOCK).alias("n_blocks"),
         F.xxhash64(F.lit(seed), "doc_id", "size").alias("h"))
     rounding = (F.col("p") > 0) & (F.col("size") > 0)
-    u = F.pmod(F.xxhash64("h", F.lit(0)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     level = items.where(rounding).select(
         "source", F.pmod("h", "n_blocks").alias("block"),
         F.struct("h", "doc_id", "size", (F.col("size") * F.col("n_rows")).cast("double").alias("words"),
-                 "p", u.alias("u")).alias("item"))
+                 "p", _draw(F.col("h"), 0).alias("u")).alias("item"))
     most = targets.agg(F.max("n_items")).first()[0] or 0
     settled, blocks = [], -(-most // BLOCK)
     while True:
         rounded = stage(_round_blocks(level), "mix-level")
         settled.append(rounded.select("source", F.explode("done").alias("item")))
-        left = rounded.where("carry is not null")
+        fresh = F.col("carry").withField("u", _draw(F.col("carry.h"), len(settled)))
+        left = rounded.where("carry is not null").withColumn("carry", fresh)
         if blocks <= 1:
             last = F.col("carry").withField("p", (F.col("carry.u") < F.col("carry.p")).cast("double"))
             settled.append(left.select("source", last.alias("item")))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from payrisk.llm import mixing
 from payrisk.llm.mixing import copies, mix, source_targets
 
 DOCS = "doc_id long, source string, text string"
@@ -41,6 +43,17 @@ def test_long_and_short_documents_are_taken_alike(spark):
         assert abs(mean - part[0].target / part[0].source_size) < 0.08
 
 
+def test_documents_that_are_carried_on_keep_their_chance(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK", 4)
+    # 2,000 sources of nine equal documents each: three levels, and 0.6 or 1.2 copies expected of every one.
+    docs = spark.range(18_000).select(F.col("id").alias("doc_id"), (F.col("id") % 2000).cast("string").alias("source"), F.lit("w").alias("text"))
+    plan = copies(docs, weights=(1, 2)).withColumn("place", F.pmod(F.xxhash64(F.lit(7), "doc_id", "size"), F.lit(3)))
+    plan = plan.withColumn("rank", F.row_number().over(Window.partitionBy("source", "place").orderBy(F.xxhash64(F.lit(7), "doc_id", "size").desc())))
+    # The greatest hash of a block is the last to meet the others, so it is carried most often.
+    last = plan.where("rank = 1").agg(F.avg("copies"), F.avg(F.col("target") / F.col("source_size"))).first()
+    assert last[0] == pytest.approx(last[1], abs=0.02)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None), (1, None, None), (2, "a", ""), (3, "a", "x y"), (3, "a", "x y"), (None, "b", "z"), (4, "", "q r s")]
     docs = spark.createDataFrame(rows, DOCS).withColumn("copies", F.lit("clash")).withColumn("size", F.lit("clash"))
