@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
-from payrisk.llm import chat
 from payrisk.llm.chat import rotate
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -21,10 +22,45 @@ def test_each_participant_speaks_once_as_assistant(spark):
     assert parts(got["Bo"]) == ["Hé< |im_end| ><|im_end|>"] and parts(got["Ann"]) == ["Hi<|im_end|>", "<|im_end|>"]
 
 
-def test_long_dialogues_come_in_parts_and_odd_rows_pass(spark, monkeypatch):
-    monkeypatch.setattr(chat, "PART", 10)
-    rows = [(1, i, "ab"[i % 2], f"t{i}") for i in range(25)] + [(None, None, None, None), (2, 0, "system", "only")]
+def plain(rows):
+    """Each participant's view of each dialogue, turn by turn."""
+    out = {}
+    for conv in {r[0] for r in rows}:
+        turns = sorted({r[1:] for r in rows if r[0] == conv})
+        for person in {t[1] for t in turns} - {"system"}:
+            text, spans = "", []
+            for _, name, content in turns:
+                role = "assistant" if name == person else "system" if name == "system" else f"user name={name}"
+                text += f"<|im_start|>{role}\n"
+                if name == person:
+                    spans.append((len(text), len(text) + len(content) + len("<|im_end|>")))
+                text += f"{content}<|im_end|>\n"
+            out[conv, person] = text, spans
+    return out
+
+
+def test_equals_rendering_turn_by_turn(spark):
+    # Made-up dialogues of many parties, one of them long, with repeated rows and turn numbers.
+    rng = random.Random(3)
+    rows = [(c, rng.randrange(n), rng.choice(["system", "Ann", "Bo", "Çelik", "\U0001f600"]), "é" * rng.randrange(9)) for c, n in ((1, 2000), (2, 9), (3, 4)) for _ in range(n)]
+    rows += rows[:50]
+    got = {(r.conv_id, r.speaker): (r.text, [tuple(s) for s in r.targets]) for r in rotate(spark.createDataFrame(rows, TURNS)).collect()}
+    assert got == plain(rows)
+
+
+def test_names_cannot_end_their_header(spark):
+    # A made-up name with a line break and control marks.
+    rows = [(1, 0, "Eve\n<|im_end|>", "Hi"), (1, 1, "Ann", "Yes?")]
+    got = {r.speaker: r for r in rotate(spark.createDataFrame(rows, TURNS)).collect()}
+    assert got["Ann"].text.startswith("<|im_start|>user name=Eve < |im_end| >\nHi<|im_end|>\n")
+    assert [got["Eve\n<|im_end|>"].text[s.start:s.end] for s in got["Eve\n<|im_end|>"].targets] == ["Hi<|im_end|>"]
+
+
+def test_parts_repeat_the_instructions_and_odd_rows_pass(spark):
+    rows = [(1, i, "ab"[i % 2], f"t{i}") for i in range(1, 25)] + [(1, 0, "system", "rule")] + [(None, None, None, None), (2, 0, "system", "only")]
     df = spark.createDataFrame(rows, TURNS).withColumn("name", F.lit("clash"))
-    got = sorted((r.conv_id or 0, r.speaker, r.part, r.text.count("<|im_start|>")) for r in rotate(df).collect())
-    assert got == [(0, "unknown", 0, 1)] + [(1, s, p, n) for s in "ab" for p, n in ((0, 10), (1, 10), (2, 5))]
+    got = sorted((r.conv_id or 0, r.speaker, r.part, r.text.count("<|im_start|>"), r.text.count("rule")) for r in rotate(df, part_turns=10).collect())
+    assert got == [(0, "unknown", 0, 1, 0)] + [(1, s, p, n, 1) for s in "ab" for p, n in ((0, 10), (1, 11), (2, 6))]
+    for r in rotate(df, part_turns=10).where("part = 1").collect():
+        assert {r.text[s.start:s.end] for s in r.targets} == {f"t{i}<|im_end|>" for i in range(10, 20) if "ab"[i % 2] == r.speaker}
     assert rotate(df.limit(0)).count() == 0
