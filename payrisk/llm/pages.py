@@ -1,9 +1,9 @@
 """Main text of web pages, by structure and by difference from the nearest page of the site.
 
-Pages of a host are sorted by URL path. Each is aligned with its neighbours, all lines
-of both, by longest common subsequence; lines that two different pages share are the
-site's own and go, also from inside an article, unless the articles are copies of each
-other. Menus, adverts and the like differ from page to page too, so elements marked as
+Pages of a host are sorted by URL path. Each is aligned with its NEAR neighbours on either side,
+all lines of both, by longest common subsequence. Lines that it shares with nearly all of
+them are the site's own and go; one that stands in an article needs two neighbours at least, as
+authors quote and repeat each other too. Pages that are copies of each other say nothing. Menus, adverts and the like differ from page to page too, so elements marked as
 such go as well, and so does all that stands beside the articles of a page that has any.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 import sys
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 from payrisk.llm.staging import read
 from payrisk.session import ship_by_value
 
+#: Pages on either side that a page is compared with.
+NEAR = 3
+#: A line that stands more often than this on a page only meets its twin of the same number.
+REPEATED = 20
 #: Elements that never hold main text.
 OUTSIDE = set("head script style noscript template nav footer aside form button select textarea iframe svg object dialog menu".split())
 #: Words in an element's class, id or role that mark it as beside the main text.
@@ -94,8 +98,22 @@ def blocks_of(html: str) -> list[tuple[str, bool | None]]:
     return [(text, inside or None) if has_article else (text, inside) for text, inside in parser.found]
 
 
-def common_lines(a: list[str], b: list[str]) -> list[int]:
-    """The lines of ``a`` in a longest common subsequence with ``b``."""
+def _numbered(a: list[str], b: list[str]) -> list[list]:
+    """Both lists with frequent lines told apart by their number, so that they don't meet all with all."""
+    often = {t for lines in (a, b) for t, n in Counter(lines).items() if n > REPEATED}
+    out = []
+    for lines in (a, b):
+        seen = Counter()
+        out.append([])
+        for t in lines:
+            seen[t] += t in often
+            out[-1].append((t, seen[t]))
+    return out
+
+
+def common_lines(a: list[str], b: list[str]) -> list[tuple[int, int]]:
+    """A longest common subsequence, as (line of ``a``, line of ``b``)."""
+    a, b = _numbered(a, b)
     places = defaultdict(list)
     for j in range(len(b) - 1, -1, -1):
         places[b[j]].append(j)
@@ -103,7 +121,7 @@ def common_lines(a: list[str], b: list[str]) -> list[int]:
     for i, line in enumerate(a):
         for j in places.get(line, ()):
             k = bisect_left(ends, j)
-            link = (i, links[k - 1] if k else None)
+            link = (i, j, links[k - 1] if k else None)
             if k == len(ends):
                 ends.append(j)
                 links.append(link)
@@ -111,8 +129,8 @@ def common_lines(a: list[str], b: list[str]) -> list[int]:
                 ends[k], links[k] = j, link
     out, link = [], links[-1] if links else None
     while link:
-        out.append(link[0])
-        link = link[1]
+        out.append(link[:2])
+        link = link[2]
     return out[::-1]
 
 
@@ -122,37 +140,51 @@ def _copied(shared: list[str], a: list[str], b: list[str], article: bool) -> boo
     return len(shared) >= min(len(a), len(b)) or (article and 2 * size(shared) >= min(size(a), size(b)))
 
 
-def _main_text(page, neighbours) -> str:
-    lines = [t for t, _ in page]
-    main = {i: t for i, (t, inside) in enumerate(page) if inside is not None}
-    shared = set()
-    for other in neighbours:
-        found = [i for i in common_lines(lines, [t for t, _ in other]) if i in main]
-        theirs = [t for t, inside in other if inside is not None]
-        if not _copied([main[i] for i in found], list(main.values()), theirs, any(inside for _, inside in page)):
-            shared.update(found)
-    return "\n\n".join(t for i, t in main.items() if i not in shared)
+class Page:
+    """A page that waits for its neighbours, and on how many of them each of its lines stands."""
 
+    def __init__(self, host: str, html: str, row):
+        self.host, self.row, self.blocks = host, row, blocks_of(html)
+        self.lines = [t for t, _ in self.blocks]
+        self.main = {i: t for i, (t, inside) in enumerate(self.blocks) if inside is not None}
+        self.article = any(inside for _, inside in self.blocks)
+        self.near, self.shared = 0, Counter()
 
-def _extract(batches):
-    """Texts of pages that arrive sorted by host and path; each waits for the next one."""
-    before = now = None  # (host, blocks, row)
-    def text(after):
-        near = [x[1] for x in (before, after) if x and x[0] == now[0]]
-        return _main_text(now[1], near)
+    def meet(self, other: "Page") -> None:
+        """Count what two pages share, unless one is a copy of the other."""
+        pairs = common_lines(self.lines, other.lines)
+        for page, found in ((self, [i for i, _ in pairs]), (other, [j for _, j in pairs])):
+            found = [i for i in found if i in page.main]
+            theirs = other if page is self else self
+            if not _copied([page.main[i] for i in found], list(page.main.values()), list(theirs.main.values()), page.article):
+                page.near += 1
+                page.shared.update(found)
 
+    def text(self) -> str:
+        # All neighbours must have the line, or all but one of more than three.
+        least = max(self.near - (self.near > 3), 2 if self.article else 1)
+        return "\n\n".join(t for i, t in self.main.items() if self.shared[i] < least)
+
+
+def _extract(batches):
+    """Texts of pages that arrive sorted by host and path; each waits for the next ones."""
+    waiting = []
     for batch in batches:
-        rows, texts = [], []
+        done = []
         for i, (host, html) in enumerate(zip(batch.column("host").to_pylist(), batch.column("html").to_pylist())):
-            page = (host, blocks_of(html), batch.slice(i, 1))
-            if now:
-                rows.append(now[2])
-                texts.append(text(page))
-            before, now = now, page
-        if rows:
-            yield _rows(rows, texts)
-    if now:
-        yield _rows([now[2]], [text(None)])
+            page = Page(host, html, batch.slice(i, 1))
+            if waiting and waiting[-1].host != host:
+                done, waiting = done + waiting, []
+            # Those before the last NEAR have met all their neighbours.
+            for other in waiting[-NEAR:]:
+                other.meet(page)
+            waiting.append(page)
+            if len(waiting) > NEAR:
+                done.append(waiting.pop(0))
+        if done:
+            yield _rows([p.row for p in done], [p.text() for p in done])
+    if waiting:
+        yield _rows([p.row for p in waiting], [p.text() for p in waiting])
 
 
 def _rows(rows, texts):
@@ -165,7 +197,7 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     White space in a block becomes one space; blocks are joined by an empty line in page
     order. A null or empty page has an empty text. Pages without a URL form a host of
-    their own. A page at the edge of a partition is compared with one neighbour. Repeated
+    their own. Pages at the edge of a partition have neighbours on one side. Repeated
     pages keep their text. An empty table stays empty.
     """
     ship_by_value(sys.modules[__name__])

@@ -17,7 +17,9 @@ def test_common_lines_is_a_longest_common_subsequence():
     for _ in range(60):
         a, b = ([rng.choice("abc") for _ in range(rng.randint(0, 7))] for _ in range(2))
         best = max(n for n in range(len(a) + 1) for x in itertools.combinations(a, n) if _within(x, b))
-        found = [a[i] for i in common_lines(a, b)]
+        pairs = common_lines(a, b)
+        found = [a[i] for i, _ in pairs]
+        assert found == [b[j] for _, j in pairs]
         assert len(found) == best and _within(found, b)
 
 
@@ -57,6 +59,20 @@ def test_site_lines_inside_articles_go_and_copied_articles_stay(spark):
     assert "The same report stands on several pages." in got[7] and "Agency report" in got[8]
 
 
+def test_only_what_nearly_all_pages_share_goes_from_articles(spark):
+    quote = "<p>As the old saying goes, every town has its clock.</p>"
+    story = lambda i: f"<h1>Story number {i}</h1><p>What happened in town {i} on that day, told at length and with care.</p>"
+    rows = [(i, f"http://a.example/x/{i}", f"<article>{story(i)}{quote * (i in (4, 5))}<p>Share this story</p></article>") for i in range(10)]
+    got = texts(spark, rows)
+    assert all("old saying" in got[i] for i in (4, 5)) and not any("Share this" in t for t in got.values())
+    assert got[7] == "Story number 7\n\nWhat happened in town 7 on that day, told at length and with care."
+
+
+def test_thousands_of_equal_lines_are_quick():
+    a, b = ["x"] * 30_000 + ["y"], ["x"] * 40_000 + ["y"]
+    assert len(common_lines(a, b)) == 30_001
+
+
 def test_odd_tables(spark):
     rows = [(1, None, None), (1, None, ""), (None, "no url", "<p>x"), (2, "http://a.example", "plain &lt;text&gt;")]
     df = spark.createDataFrame(rows, PAGES).withColumn("text", F.lit("clash")).withColumn("host", F.lit("kept"))
