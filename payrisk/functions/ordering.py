@@ -14,11 +14,14 @@ bucket, turn the totals into offsets (a tiny table), and window only within a
 from __future__ import annotations
 
 import math
+import uuid
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from payrisk.session import work_dir
+
 UNBOUNDED = Window.unboundedPreceding
 
 
@@ -78,64 +81,43 @@ def ranked(
     )
 
 
-def quantile_buckets_desc(df: DataFrame, keys: Sequence[str], score: str, buckets: int = 256) -> DataFrame:
-    """Add ``_bucket``: 0 for the highest scores of each group, rising as scores fall.
+def in_ranges(df: DataFrame, *order: Column) -> DataFrame:
+    """``df`` with ``_bucket``: the number of its range in ``order``, rising, equal rows sharing one.
 
-    Cut points are approximate per-group quantiles of ``score``; equal scores
-    always share a bucket, which is all the running totals need.
+    Spark samples the ranges and sizes them by the data. The rows are written to the shared
+    folder once, so every later use sees the same ranges.
     """
-    keys = list(keys)
-    if buckets <= 1:
-        return df.withColumn("_bucket", F.lit(0))
-    if not keys:
-        return quantile_buckets_desc(df.withColumn("_all", F.lit(0)), ["_all"], score, buckets).drop("_all")
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.groupBy(*keys).agg(F.percentile_approx(score, probs, 10_000).alias("_cuts"))
-    return (
-        df.join(cuts, keys)
-        .withColumn("_bucket", F.size(F.filter("_cuts", lambda c: c > F.col(score))))
-        .drop("_cuts")
-    )
+    path = work_dir(df.sparkSession, "ranges", uuid.uuid4().hex)
+    ranged = df.repartitionByRange(*order).withColumn("_bucket", F.spark_partition_id())
+    ranged.write.parquet(path)
+    return df.sparkSession.read.schema(ranged.schema).parquet(path)
 
 
-def running_totals_desc(
-    df: DataFrame,
-    keys: Sequence[str],
-    score: str,
-    values: Sequence[str],
-    buckets: int = 256,
-) -> DataFrame:
+def running_totals_desc(df: DataFrame, keys: Sequence[str], score: str, values: Sequence[str]) -> DataFrame:
     """Inclusive running sums of ``values`` in descending ``score`` order per group.
 
     ``df`` has one row per (keys, score). Adds ``cum_<v>`` = sum of v over rows
-    of the group whose score is >= this row's score.
+    of the group whose score is >= this row's score, and ``_bucket``, the row's range.
     """
     keys = list(keys)
-    d = quantile_buckets_desc(df, keys, score, buckets)
+    d = in_ranges(df, *map(F.col, keys), F.col(score).desc())
     offs = bucket_offsets(d, keys, "_bucket", values)
     w = Window.partitionBy(*keys, "_bucket").orderBy(F.col(score).desc()).rowsBetween(UNBOUNDED, 0)
     out = d.join(offs, keys + ["_bucket"])
     out = out.withColumns({f"cum_{v}": F.col(f"_off_{v}") + F.sum(v).over(w) for v in values})
-    return out.drop("_bucket", *[f"_off_{v}" for v in values])
+    return out.drop(*[f"_off_{v}" for v in values])
 
 
-def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str, buckets: int = 256) -> DataFrame:
+def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
     """Add ``out_col``: the max of ``value_col`` over all rows earlier in ``order_col`` order.
 
-    Rows are cut into ``order_col`` ranges at approximate quantiles; each
-    range's maximum is a tiny table whose running maximum gives the carry-in,
+    Each range's maximum is a tiny table whose running maximum gives the carry-in,
     and a window runs only within a range.
     """
-    probs = [i / buckets for i in range(1, buckets)]
-    # At most buckets - 1 cut points: a small aggregate, used as parameters.
-    cuts = df.agg(F.percentile_approx(order_col, probs, 10_000)).first()[0] or []
-    arr = F.array(*[F.lit(c) for c in sorted(set(cuts))]) if cuts else F.array().cast("array<long>")
-    d = df.withColumn("_rb", F.size(F.filter(arr, lambda c: c <= F.col(order_col))))
-    per = d.groupBy("_rb").agg(F.max(value_col).alias("_bmax"))
-    carry = per.select("_rb", F.max("_bmax").over(Window.orderBy("_rb").rowsBetween(UNBOUNDED, -1)).alias("_carry"))
-    w = Window.partitionBy("_rb").orderBy(order_col).rowsBetween(UNBOUNDED, -1)
-    out = d.join(carry, "_rb").withColumn("_inner", F.max(value_col).over(w))
-    best = F.when(F.col("_carry").isNull(), F.col("_inner")).when(F.col("_inner").isNull(), F.col("_carry")).otherwise(
-        F.greatest("_carry", "_inner")
-    )
-    return out.withColumn(out_col, best).drop("_rb", "_carry", "_inner")
+    d = in_ranges(df, F.col(order_col))
+    per = d.groupBy("_bucket").agg(F.max(value_col).alias("_bmax"))
+    carry = per.select("_bucket", F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(UNBOUNDED, -1)).alias("_carry"))
+    w = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(UNBOUNDED, -1)
+    out = d.join(carry, "_bucket").withColumn("_inner", F.max(value_col).over(w))
+    # The greater of the two, or the one that is not null.
+    return out.withColumn(out_col, F.greatest("_carry", "_inner")).drop("_bucket", "_carry", "_inner")

@@ -6,7 +6,7 @@ all models and held-out sets.
 
 Curve metrics (average precision, ROC-AUC, PR and ROC curves) are derived from
 one table of positive and negative counts per distinct score. Running totals
-over that table use bucketed windows (see ``payrisk.functions.ordering``), so
+over that table use windows over score ranges (see ``payrisk.functions.ordering``), so
 no task ever holds a whole group. Threshold metrics bucket each row once by the
 number of grid thresholds at or below its score, aggregate, and accumulate
 over the small (group x threshold) table.
@@ -138,18 +138,20 @@ def pr_curve(scored: DataFrame, keys: Sequence[str], score: str = SCORE) -> Data
 
 @grouped
 def roc_curve(scored: DataFrame, keys: Sequence[str], score: str = SCORE) -> DataFrame:
-    """ROC corner points per group: the start, the last point and every turn.
+    """ROC corner points per group: the start, the highest and the lowest score's point, and every turn.
 
-    A point is kept when the step into it (its own counts) differs from the
+    A point is a turn when the step into it (its own counts) differs from the
     step out of it (the next lower score's counts). The next lower score is
-    found with a window inside each score bucket and, at a bucket's end, from
-    the first row of the next bucket (a small table).
+    found with a window inside each score range and, at a range's end, from
+    the first row of the next range (a small table).
     """
     keys = list(keys)
     cum = cumulative_counts(scored, keys, score)
     nxt = _next_lower(cum, keys, score, ["pos", "neg"])
+    highest = (F.col("cum_pos") == F.col("pos")) & (F.col("cum_neg") == F.col("neg"))
     turn = (
-        F.col("next_pos").isNull()
+        highest
+        | F.col("next_pos").isNull()
         | (F.col("next_pos") != F.col("pos"))
         | (F.col("next_neg") != F.col("neg"))
     )
@@ -166,10 +168,8 @@ def roc_curve(scored: DataFrame, keys: Sequence[str], score: str = SCORE) -> Dat
 
 
 def _next_lower(df: DataFrame, keys: list, score: str, cols: list) -> DataFrame:
-    """Add ``next_<c>``: the values of the next lower distinct score in the group."""
-    from payrisk.functions.ordering import quantile_buckets_desc
-
-    d = quantile_buckets_desc(df, keys, score)
+    """Add ``next_<c>``: the values of the next lower distinct score in the group (``_bucket``: score ranges)."""
+    d = df
     w = Window.partitionBy(*keys, "_bucket").orderBy(F.col(score).desc())
     d = d.withColumns({f"_lead_{c}": F.lead(c).over(w) for c in cols})
     firsts = d.groupBy(*keys, "_bucket").agg(

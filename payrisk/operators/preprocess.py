@@ -20,19 +20,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.functions.columns import count_if, rows_of
+from payrisk.functions.selection import percentiles
 from payrisk.roles import CATEGORICAL, NUMERIC_FEATURES, TARGET
 
 
-def median_table(df: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
-    """One row per feature with its exact interpolated median over non-null values."""
-    wide = df.agg(*[F.median(F.col(c).cast("double")).alias(f"_m{i}") for i, c in enumerate(features)])
-    rows = rows_of(["feature", "median"], [(F.lit(c), F.col(f"_m{i}")) for i, c in enumerate(features)])
-    return wide.select(F.inline(rows))
+def fit_medians(df: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> Dict[str, float]:
+    """Each feature's exact interpolated median over non-null values; None without any."""
+    found = percentiles(df, {c: F.col(c) for c in features}, [0.5])
+    return {c: found.get((c, None), [None])[0] for c in features}
 
 
-def fit_medians(df: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> Dict[str, float]:
-    row = median_table(df, features).collect()
-    return {r["feature"]: r["median"] for r in row}
+def median_table(df: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
+    """One row per feature with its median."""
+    return df.sparkSession.createDataFrame(list(fit_medians(df, features).items()), "feature string, median double")
 
 
 def impute(df: DataFrame, medians: Dict[str, float]) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from payrisk.functions.columns import count_if, joined_sorted_ints, rows_of
+from payrisk.functions.selection import percentiles
 from payrisk.roles import EXPECTED_COLUMNS, HEAVY_TEXT, ROW_ID, TARGET
 
 # Relative standard deviation for HyperLogLog++: two standard deviations stay
@@ -106,6 +107,8 @@ def profile_columns(df: DataFrame, columns: Sequence[str], exact: bool = True) -
     if not exact:
         return _approx_profile(df, columns)
     types = {f.name: f.dataType for f in df.schema.fields}
+    numbers = {c: F.col(c) for c in columns if isinstance(types[c], NumericType)}
+    medians = percentiles(df, numbers, [0.5]) if numbers else {}
     aggs = [F.count(F.lit(1)).alias("_n")]
     for i, c in enumerate(columns):
         col = F.col(c)
@@ -114,7 +117,7 @@ def profile_columns(df: DataFrame, columns: Sequence[str], exact: bool = True) -
             x = col.cast("double")
             aggs += [
                 F.min(x).alias(f"_min{i}"), F.max(x).alias(f"_max{i}"), F.avg(x).alias(f"_mean{i}"),
-                F.median(x).alias(f"_med{i}"), F.stddev_samp(x).alias(f"_std{i}"),
+                F.stddev_samp(x).alias(f"_std{i}"),
             ]
     wide = df.agg(*aggs)
     nul = F.lit(None).cast("double")
@@ -126,7 +129,7 @@ def profile_columns(df: DataFrame, columns: Sequence[str], exact: bool = True) -
             # A sum over no rows is NULL; an empty table has no missing cells.
             F.lit(c), F.lit(types[c].simpleString()), F.coalesce(F.col(f"_miss{i}"), F.lit(0)).cast("bigint"),
             F.round(F.when(F.col("_n") > 0, 100.0 * F.col(f"_miss{i}") / F.col("_n")).otherwise(0.0), 6),
-            stat("min"), stat("max"), stat("mean"), stat("med"), stat("std"),
+            stat("min"), stat("max"), stat("mean"), F.lit(medians.get((c, None), [None])[0]).cast("double"), stat("std"),
         ))
     names = ["column_name", "data_type", "missing_count", "missing_percent",
              "min", "max", "mean", "median", "std"]
@@ -295,12 +298,14 @@ def temporal_coverage(df: DataFrame) -> DataFrame:
 def describe_by_class(df: DataFrame, col: str = "amount", target: str = TARGET, exact: bool = True) -> DataFrame:
     """Per class: count, mean, sample std, min, 25/50/75/95/99 % and max of ``col``."""
     d = df.where(F.col(target).isNotNull() & F.col(col).isNotNull())
-    x = F.col(col).cast("double")
-    pct = F.percentile(x, list(PERCENTILES)) if exact else F.percentile_approx(x, list(PERCENTILES), APPROX_ACCURACY)
-    g = d.groupBy(F.col(target).cast("int").alias("label")).agg(
+    x, label = F.col(col).cast("double"), F.col(target).cast("int")
+    g = d.groupBy(label.alias("label")).agg(
         F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
-        F.min(x).alias("min"), pct.alias("_p"), F.max(x).alias("max"),
+        F.min(x).alias("min"), F.max(x).alias("max"), *([] if exact else [F.percentile_approx(x, list(PERCENTILES), APPROX_ACCURACY).alias("_p")]),
     )
+    if exact:
+        found = [(k, p) for (_, k), p in percentiles(d, {col: x}, PERCENTILES, label).items()]
+        g = g.join(df.sparkSession.createDataFrame(found, "label int, _p array<double>"), "label")
     names = ["p25", "p50", "p75", "p95", "p99"]
     return g.select(
         "label", "count", "mean", "std", "min",

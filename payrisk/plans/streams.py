@@ -1,7 +1,6 @@
 """Streaming jobs run over a data folder until every available input is processed.
 
-Each reads its table as a file stream (the Parquet file is the only file in
-the stream), runs with an ``availableNow`` trigger, and returns the table the
+Each reads its table, one Parquet file or a folder of them, as a file stream, runs with an ``availableNow`` trigger, and returns the table the
 stream maintains. State lives below the shared checkpoint folder, keyed by the
 data folder, so a second run resumes and processes nothing twice.
 """
@@ -12,18 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.plans.common import current_decision
 from payrisk.session import data_key, work_dir
-from payrisk.sources.tables import read_checksums, read_payments, read_table
+from payrisk.sources.tables import read_checksums, read_payments, read_table, table_path
 from payrisk.streaming import jobs
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = read_table(spark, data_dir, name).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(data_dir)
-    )
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    path = table_path(data_dir, name)
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hadoop).isDirectory():
+        return stream.parquet(path)
+    # A stream watches a folder, so a single file is picked out of the one it lies in.
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def _state(spark: SparkSession, data_dir: str, job: str) -> str:

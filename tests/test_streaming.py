@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from payrisk.plans import feeds
+from payrisk.plans import feeds, streams
 from payrisk.sources.tables import read_checksums, read_table
 from payrisk.streaming import jobs
 from tests.compare import assert_same_rows
@@ -90,3 +90,12 @@ def test_score_monitor_replaces_rescored_rows(spark, data_root):
         F.count_if(F.col("isMoneyLaundering") == 1).alias("positives"),
     )
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], want.columns)
+
+
+def test_a_table_may_be_a_folder_of_files(spark, data_root, tmp_path):
+    names = ["payments", "model_scores", "model_decisions", "feed_files", "file_checksums"]
+    for name in names:
+        read_table(spark, f"{data_root}/sf0.001", name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (streams.stream_level_counts, streams.stream_score_monitor, streams.stream_feed_ingest):
+        got, want = job(spark, str(tmp_path)), job(spark, f"{data_root}/sf0.001")
+        assert want.count() > 0 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty(), job
