@@ -1,8 +1,8 @@
 """File sources and sinks: typed CSV scans, stage tables and evidence reports.
 
 * ``read_transactions``: raw payments CSV with a typed schema in the file's
-  own header order (Spark applies a schema by position), doubled-quote escapes,
-  and the heavy text column skipped unless asked for.
+  own header order, doubled-quote escapes, and the heavy text column skipped unless
+  asked for. ``import_export`` loads one such file with lasting row identities.
 * ``write_stage`` / ``read_stage``: Parquet tables between steps, optionally
   partitioned (the split table by ``split``, so each split is pruned on read).
   Write errors raise; there is no silent fallback to another format.
@@ -17,10 +17,10 @@ from typing import Iterable, Optional
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from payrisk.functions.columns import scrub_nan
-from payrisk.roles import HEAVY_TEXT, PAYMENT_TYPES
+from payrisk.roles import EXPECTED_COLUMNS, HEAVY_TEXT, PAYMENT_TYPES
+from payrisk.sources.quoted_csv import read_records
 
 
 class MissingInputError(FileNotFoundError):
@@ -33,6 +33,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.globStatus(p) is not None and len(fs.globStatus(p)) > 0
 
 
+def _header(records: DataFrame) -> list[str]:
+    """Column names of the first record; a mark of the byte order is not part of them."""
+    first = records.where("number = 0").agg(F.min("record")).first()[0] or ""
+    return next(csv.reader(io.StringIO(first.lstrip("\ufeff").rstrip("\r"))), [])
+
+
+def _typed(records: DataFrame, header: list[str]) -> DataFrame:
+    """``file``, ``number`` and the fields of each record under the header's names; a value of the wrong type fails the job."""
+    schema = ", ".join(f"`{h}` {PAYMENT_TYPES.get(h, 'string')}" for h in header)
+    row = F.from_csv(F.regexp_replace("record", "\r$", ""), schema, {"mode": "FAILFAST", "escape": '"', "nanValue": "nan"})
+    rows = records.where((F.col("number") > 0) & ~F.col("record").isin("", "\r")).select("file", "number", row.alias("row"))
+    return rows.select("file", "number", "row.*")
+
+
 def read_transactions(
     spark: SparkSession,
     path: str,
@@ -40,25 +54,41 @@ def read_transactions(
     limit: Optional[int] = None,
     include_metadata: bool = False,
 ) -> DataFrame:
-    """Typed scan of raw payments CSV files sharing one header."""
+    """Typed scan of raw payments CSV files sharing one header; large files are read by many tasks."""
     if not _exists(spark, path):
         raise MissingInputError(path)
-    header_line = spark.read.text(path).first()[0]
-    header = next(csv.reader(io.StringIO(header_line.lstrip("﻿"))))
-    schema = StructType([
-        StructField(h, _parse_datatype_string(PAYMENT_TYPES.get(h, "string")), True) for h in header
-    ])
-    df = (
-        spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-        .option("mode", "FAILFAST").option("nanValue", "nan").schema(schema).csv(path)
-    )
+    records = read_records(spark, path)
+    header = _header(records)
     wanted = list(columns) if columns is not None else [
         h for h in header if include_metadata or h != HEAVY_TEXT
     ]
-    df = scrub_nan(df.select(*wanted))
+    df = scrub_nan(_typed(records, header).select(*wanted))
     return df.limit(limit) if limit is not None else df
 
 
+def import_export(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Load one raw CSV export as the payments table, written to ``out``/payments.
+
+    ``row_id`` is the record's position after the header, from 1, so loading again gives
+    the same ids. Columns are matched by name; the heavy text column is not loaded. Fails if the
+    file or an expected column is missing or a value does not fit its type; unexpected
+    columns are listed in the report ``unexpected_columns``.
+    """
+    if not _exists(spark, path):
+        raise MissingInputError(path)
+    records = read_records(spark, path)
+    header = _header(records)
+    missing = [c for c in EXPECTED_COLUMNS if c not in header]
+    if missing:
+        raise ValueError(f"the export lacks the columns {missing}")
+    unexpected = [(h,) for h in header if h not in EXPECTED_COLUMNS]
+    write_report(spark.createDataFrame(unexpected, "column_name string"), out, "unexpected_columns")
+    wanted = [c for c in EXPECTED_COLUMNS if c != HEAVY_TEXT]
+    rows = scrub_nan(_typed(records, header).select(F.col("number").alias("row_id"), *wanted))
+    write_stage(rows, f"{out}/payments")
+    return read_stage(spark, f"{out}/payments")
+
+
 def write_stage(df: DataFrame, path: str, partition_by: Optional[Iterable[str]] = None) -> None:
     w = df.write.mode("overwrite")
     if partition_by:
