@@ -7,12 +7,13 @@ takes a minority row x, one of its k nearest other minority rows b and one
 u in [0, 1): numerics are x + u (b - x); each nominal is the most common value
 among x's k neighbours (lowest level on ties).
 
-The k-NN search is an exact block nested loop: minority rows are dealt into
-B blocks, every (query block, reference block) pair meets in one task
-(``cogroup`` + ``applyInPandas``), numpy computes that block's distance matrix
-and emits only each query's k best candidates; a final aggregate keeps the k
-best over all blocks. Memory per task is two blocks; no pair list is ever
-materialised. Draws are hash-based, so the output ignores partitioning.
+The k-NN search is exact but skips most of the work. Rows are dealt to blocks by
+their nearest pivot, so a block is a ball with a centre and a radius. Each block first looks for
+neighbours among its own rows; how far a row had to go bounds what another block could still
+offer it, so it only visits the blocks whose balls reach that near. Two blocks with visits between them meet in
+one task (``cogroup`` + ``applyInPandas``), which emits only each query's k best; a final
+aggregate keeps the k best over all. Memory per task is two blocks. Draws are hash-based, so
+the output ignores partitioning.
 """
 
 from __future__ import annotations
@@ -71,29 +72,81 @@ def _block_knn(k: int, m2: float, dims: int):
     return run
 
 
+def _deal(pivots: np.ndarray, dims: int):
+    """Each row's nearest pivot and the distance to it."""
+    def run(batches):
+        for rows in batches:
+            x = np.stack(rows["x"].to_numpy()).astype(float).reshape(len(rows), dims) if len(rows) else np.empty((0, dims))
+            ball, far = np.zeros(len(x), np.int64), np.zeros(len(x))
+            for a in range(0, len(x), BLOCK_ROWS):
+                part = x[a:a + BLOCK_ROWS]
+                d = (part * part).sum(1)[:, None] + (pivots * pivots).sum(1) - 2.0 * part @ pivots.T
+                ball[a:a + BLOCK_ROWS] = d.argmin(axis=1)
+                far[a:a + BLOCK_ROWS] = np.sqrt(((part - pivots[d.argmin(axis=1)]) ** 2).sum(1))
+            yield rows.assign(ball=ball, far=far)
+
+    return run
+
+
+def reached(x: np.ndarray, reach: np.ndarray, centres: np.ndarray, radius: np.ndarray) -> np.ndarray:
+    """Which balls (columns) may hold a row nearer to each of ``x`` than its ``reach``."""
+    gap = np.sqrt(np.maximum((x * x).sum(1)[:, None] + (centres * centres).sum(1) - 2.0 * x @ centres.T, 0.0)) - radius
+    # Rounding must not hide a neighbour.
+    return gap <= reach[:, None] + 1e-6 * (1 + np.abs(gap))
+
+
+def _visit(centres: np.ndarray, radius: np.ndarray, dims: int):
+    """Each row once for every other block that it has to look into."""
+    def run(batches):
+        for rows in batches:
+            for a in range(0, len(rows), BLOCK_ROWS):
+                part = rows.iloc[a:a + BLOCK_ROWS]
+                near = reached(np.stack(part["x"].to_numpy()).astype(float).reshape(len(part), dims), part["reach"].to_numpy(), centres, radius)
+                near[np.arange(len(part)), part["block"]] = False
+                who, other = np.nonzero(near)
+                yield part.iloc[who].assign(other=other.astype(np.int32))
+
+    return run
+
+
 def nearest_neighbours(minority: DataFrame, id_col: str, x_col: str, nominal: List[str], k: int, m2: float, dims: int) -> DataFrame:
     """(qid, rid, dist, nn) for each minority row's k nearest other minority rows."""
     ship_by_value(sys.modules[__name__])
-    n = minority.count()
-    blocks = max(1, math.ceil(n / BLOCK_ROWS))
-    base = minority.select(
-        F.col(id_col).alias("id"), F.col(x_col).alias("x"),
-        F.col(nominal[0]).alias("c0"), F.col(nominal[1]).alias("c1"),
-        F.pmod(F.xxhash64(F.col(id_col)), F.lit(blocks)).alias("_blk"),
-    )
-    # Each row joins every block pair it belongs to: as a query with every
-    # reference block, and as a reference with every query block.
-    spread = base.withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    queries = spread.select("id", "x", "c0", "c1", (F.col("_blk") * blocks + F.col("_other")).alias("pair"))
-    refs = spread.select(
-        F.col("id").alias("r_id"), F.col("x").alias("r_x"), F.col("c0").alias("r_c0"), F.col("c1").alias("r_c1"),
-        (F.col("_other") * blocks + F.col("_blk")).alias("pair"),
-    )
-    cand = queries.groupBy("pair").cogroup(refs.groupBy("pair")).applyInPandas(
-        _block_knn(k, m2, dims), "qid long, rid long, dist double"
-    )
+    spark = minority.sparkSession
+    rows = minority.select(F.col(id_col).cast("long").alias("id"), F.col(x_col).alias("x"), F.col(nominal[0]).alias("c0"), F.col(nominal[1]).alias("c1"))
+    n = rows.count()
+    # One pivot for each block's worth of rows.
+    chosen = rows.orderBy(F.xxhash64("id"), "id").limit(max(1, math.ceil(n / BLOCK_ROWS))).select("x").collect()
+    pivots = np.array([r["x"] for r in chosen], float).reshape(len(chosen), dims)
+    balls = rows.mapInPandas(_deal(pivots, dims), f"{rows._jdf.schema().toDDL()}, ball long, far double").persist()
+    sizes = {r["ball"]: (math.ceil(r["n"] / BLOCK_ROWS), r["far"]) for r in balls.groupBy("ball").agg(F.count("*").alias("n"), F.max("far").alias("far")).collect()}
+    # A ball with more rows than a task takes is several blocks with one centre.
+    first, blocks = {}, []
+    for ball, (parts, far) in sorted(sizes.items()):
+        first[ball] = (len(blocks), parts)
+        blocks += [(ball, far)] * parts
+    places = spark.createDataFrame([(b, *v) for b, v in first.items()], "ball long, first int, parts int")
+    dealt = balls.join(F.broadcast(places), "ball").withColumn("block", (F.col("first") + F.pmod(F.xxhash64("id"), F.col("parts"))).cast("int"))
+
+    def meet(queries: DataFrame, pairs: DataFrame) -> DataFrame:
+        """``pairs`` (block, other) are the blocks that some query (with block and other) brings together."""
+        others = dealt.select(F.col("id").alias("r_id"), F.col("x").alias("r_x"), F.col("c0").alias("r_c0"), F.col("c1").alias("r_c1"), F.col("block").alias("r_other"))
+        others = others.join(pairs.select(F.col("block").alias("r_block"), F.col("other").alias("r_other")), "r_other")
+        return queries.select("id", "x", "c0", "c1", "block", "other").groupBy("block", "other").cogroup(others.groupBy("r_block", "r_other")).applyInPandas(
+            _block_knn(k, m2, dims), "qid long, rid long, dist double")
+
+    alone = spark.createDataFrame([(b, b) for b in range(len(blocks))], "block int, other int")
+    near = meet(dealt.withColumn("other", F.col("block")), alone)
+    if len(blocks) > 1:
+        near = near.persist()
+        found = near.groupBy(F.col("qid").alias("id")).agg(F.max("dist").alias("d"), F.count("*").alias("n"))
+        reach = F.when(F.col("n") == k, F.sqrt("d")).otherwise(float("inf"))
+        asking = dealt.join(found, "id", "left").select("id", "x", "c0", "c1", "block", reach.alias("reach"))
+        centres, radius = pivots[[b for b, _ in blocks]], np.array([far for _, far in blocks])
+        visits = asking.mapInPandas(_visit(centres, radius, dims), f"{asking._jdf.schema().toDDL()}, other int").persist()
+        near = near.unionByName(meet(visits, visits.select("block", "other").distinct()))
     w = Window.partitionBy("qid").orderBy("dist", "rid")
-    return cand.withColumn("nn", F.row_number().over(w)).where(F.col("nn") <= k)
+    return near.withColumn("nn", F.row_number().over(w)).where(F.col("nn") <= k)
 
 
 def _uniform(seed: int, purpose: str, col: str):

@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from payrisk.operators import treeshap
+from payrisk.operators import smote
 from payrisk.operators.smote import smote_nc
 from payrisk.sources.bundle import load_bundle, save_bundle
 
@@ -138,3 +139,37 @@ def test_bundle_round_trip_scores_identically(spark):
     p1 = [r[0] for r in pipe.transform(df).select(vector_to_array("probability")[1]).collect()]
     p2 = [r[0] for r in b.model.transform(df).select(vector_to_array("probability")[1]).collect()]
     assert p1 == p2 and b.decision["random_state"] == 42 and b.slots == ["a", "b", "c"]
+
+
+def clusters():
+    """Invented rows: twelve clusters far apart, a few rows between them, and many equal rows."""
+    rng = np.random.default_rng(6)
+    x = np.concatenate([rng.normal(size=(480, 3)) + 50 * np.repeat(rng.normal(size=(12, 3)), 40, axis=0), 20 * rng.normal(size=(20, 3)), np.ones((100, 3))])
+    return x, rng.integers(0, 3, (len(x), 2))
+
+
+@pytest.mark.parametrize("rows_per_block", [40, 2000])
+def test_neighbours_are_exact(spark, monkeypatch, rows_per_block):
+    monkeypatch.setattr(smote, "BLOCK_ROWS", rows_per_block)
+    x, level = clusters()
+    rows = [(i, v.tolist(), f"a{a}", None if b == 0 else f"b{b}") for i, (v, (a, b)) in enumerate(zip(x, level))]
+    df = spark.createDataFrame(rows, "row_id long, x array<double>, type string, category string").repartition(4)
+    got = {}
+    for r in smote.nearest_neighbours(df, "row_id", "x", ["type", "category"], 5, 0.25, 3).collect():
+        got.setdefault(r.qid, {})[r.nn] = r.dist
+    d = ((x[:, None] - x) ** 2).sum(-1) + 0.25 * (level[:, None] != level).sum(-1)
+    np.fill_diagonal(d, np.inf)
+    assert np.array([[got[i][k] for k in range(1, 6)] for i in range(len(x))]) == pytest.approx(np.sort(d, axis=1)[:, :5], abs=1e-7)
+
+
+def test_blocks_out_of_reach_are_skipped():
+    x, _ = clusters()
+    centres = x[:480:40]
+    d = np.sqrt(((x[:, None] - centres) ** 2).sum(-1))
+    ball, radius = d.argmin(axis=1), np.array([d[d.argmin(axis=1) == b, b].max() for b in range(12)])
+    apart = np.sqrt(((x[:, None] - x) ** 2).sum(-1))
+    reach = np.sort(apart, axis=1)[:, 5]
+    visits = smote.reached(x, reach, centres, radius)
+    for b in range(12):
+        assert (apart[:, ball == b].min(axis=1) > reach)[~visits[:, b]].all()
+    assert visits.mean() < 0.35
