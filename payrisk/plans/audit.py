@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.operators import profile as P
 from payrisk.roles import HEAVY_TEXT, ROW_ID
+from payrisk.session import reports_dir
+from payrisk.sources.files import write_reports
 from payrisk.sources.tables import read_payments
 
 
@@ -19,9 +21,15 @@ def _payments(spark, data_dir, columns=None):
 
 
 def audit_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact profile of every payments column except the row identity."""
+    """Exact profile of every payments column except the row identity.
+
+    Writes the rest of the audit as reports, one for each of the jobs below.
+    """
     df = _payments(spark, data_dir)
     P.check_schema(df)
+    evidence = [dataset_shape, duplicate_counts, class_balance, target_rate_by_typology, target_rate_by_category, label_crosstab, score_leakage,
+                categorical_levels, identifier_cardinality, temporal_coverage, describe_amount_by_class, class_histogram, audit_metadata_text]
+    write_reports(reports_dir(spark, data_dir), {job.__name__: job(spark, data_dir) for job in evidence})
     return P.profile_columns(df, [c for c in df.columns if c != ROW_ID], exact=True)
 
 

@@ -15,10 +15,10 @@ from payrisk.operators import engineering as E
 from payrisk.operators import metrics as M
 from payrisk.operators import preprocess as T
 from payrisk.operators import splitting as X
-from payrisk.operators.profile import check_schema
+from payrisk.operators.profile import check_schema, class_balance
 from payrisk.roles import CATEGORICAL, NUMERIC_FEATURES, TARGET
-from payrisk.session import data_key, work_dir
-from payrisk.sources.files import write_stage
+from payrisk.session import data_key, reports_dir, work_dir
+from payrisk.sources.files import write_reports, write_stage
 from payrisk.sources.tables import read_payments, table_path
 
 SEED = 42
@@ -48,10 +48,15 @@ def split_stage(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFra
     name carries the payments file's size and modification time, so new data
     gets a new split.
     """
-    path = work_dir(spark, "stages", data_key(data_dir), fingerprint(spark, table_path(data_dir, "payments")), f"splits-{seed}")
+    return _written_once(spark, data_dir, f"splits-{seed}", lambda: split_table(spark, data_dir, seed), ["split"])
+
+
+def _written_once(spark: SparkSession, data_dir: str, name: str, build, partition_by=None) -> DataFrame:
+    """The table ``name`` of the payments file as it is now; built and written if it isn't there yet."""
+    path = work_dir(spark, "stages", data_key(data_dir), fingerprint(spark, table_path(data_dir, "payments")), name)
     marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
     if not marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
-        write_stage(split_table(spark, data_dir, seed), path, partition_by=["split"])
+        write_stage(build(), path, partition_by=partition_by)
     return spark.read.parquet(path)
 
 
@@ -75,7 +80,11 @@ def column_role_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaned(spark, data_dir)
+    """The cleaned table, written once, with its missing values and what cleaning removed as reports."""
+    table = _written_once(spark, data_dir, "cleaned", lambda: cleaned(spark, data_dir))
+    write_reports(reports_dir(spark, data_dir), {
+        "missing_values": C.missing_report(table), "cleaning_summary": cleaning_summary(spark, data_dir)})
+    return table
 
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +98,12 @@ def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engineered(spark, data_dir)
+    """The engineered table, written once, with feature checks and class balance as reports."""
+    table = _written_once(spark, data_dir, "engineered", lambda: engineered(spark, data_dir))
+    size = table.agg(F.count("*").alias("rows"), F.lit(len(table.columns)).alias("columns"))
+    write_reports(reports_dir(spark, data_dir), {
+        "feature_checks": E.validate_features(table), "engineered_size": size, "engineered_class_balance": class_balance(table)})
+    return table
 
 
 def feature_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,11 +111,15 @@ def feature_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_table(spark, data_dir).select("row_id", TARGET, "split")
+    """Which split each payment is in; written once and checked, with class counts as a report. Overlap fails the job."""
+    split = split_stage(spark, data_dir).select("row_id", TARGET, "split")
+    write_reports(reports_dir(spark, data_dir), {
+        "split_distribution": X.split_distribution(split), "split_integrity": X.split_integrity(engineered(spark, data_dir), split)})
+    return split
 
 
 def split_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.split_distribution(split_payments(spark, data_dir))
+    return X.split_distribution(split_stage(spark, data_dir).select("row_id", TARGET, "split"))
 
 
 def split_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

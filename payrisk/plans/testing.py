@@ -7,6 +7,8 @@ outcome at the frozen threshold.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from payrisk.functions.columns import count_if, literal_table, ratio_or_zero, ro
 from payrisk.operators import metrics as M
 from payrisk.operators.scoring import label_outcomes
 from payrisk.plans.common import Decision, current_decision, scored
+from payrisk.session import data_key, reports_dir, work_dir
+from payrisk.sources.files import write_reports, write_stage
 
 PAYMENT_FIELDS = ["type", "category", "amount", "oldbalanceOrg", "newbalanceOrig", "hour"]
 
@@ -25,11 +29,21 @@ def test_scored(spark: SparkSession, data_dir: str, decision: Decision, extra=PA
 
 
 def final_test_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scored test table: label, score, predicted label, outcome and payment fields."""
+    """The scored test table: label, score, predicted label, outcome and payment fields.
+
+    It is also written as a table, and every other figure of the test as a report.
+    """
     d = current_decision(spark, data_dir)
-    return test_scored(spark, data_dir, d).select(
+    rows = test_scored(spark, data_dir, d).select(
         "row_id", F.col("y").alias("true_label"), "risk_score", "predicted_label", "outcome", *PAYMENT_FIELDS
     )
+    path = work_dir(spark, "tables", data_key(data_dir), f"scored_test-{uuid.uuid4().hex}")
+    write_stage(rows, path)
+    figures = [compare_thresholds, generalisation_gap, classification_report, confusion_matrix, reviewer_workload, outcome_counts]
+    reports = {job.__name__: job(spark, data_dir) for job in figures}
+    scores = spark.read.parquet(path).withColumnRenamed("true_label", "y")
+    write_reports(reports_dir(spark, data_dir), reports | {"final_test_metrics": M.evaluate(scores, [], d.selected_threshold)})
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _confusion(df: DataFrame, threshold) -> DataFrame:

@@ -22,9 +22,11 @@ from payrisk.operators.tuning import best_setting, cross_validate, draw_settings
 from typing import Optional
 
 from payrisk.plans.common import Decision, current_decision
-from payrisk.plans.preparation import SEED, engineered, split_stage, tuning_sample_frame
+from payrisk.operators.preprocess import imbalance_plan
+from payrisk.plans.preparation import SEED, engineered, majority_baseline_metrics, split_stage, tuning_sample_frame
 from payrisk.roles import CATEGORICAL, TARGET
-from payrisk.session import data_key, work_dir
+from payrisk.session import data_key, reports_dir, work_dir
+from payrisk.sources.files import write_reports, write_stage
 from payrisk.sources.bundle import Bundle, bundle_exists, load_bundle, save_bundle
 
 
@@ -83,8 +85,9 @@ def random_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_candidate_models(spark: SparkSession, data_dir: str, n_iter: int = 6, folds: int = 3) -> DataFrame:
     """Tune, refit and validate all six candidates (three learners x two strategies).
 
-    All fold fits of all candidates share one pool; the six refits on the
-    full training split share it too.
+    Every fold fit is one task of one job; the six refits on the full training split run side by
+    side. Writes the imbalance plan, the search, each model with its validation scores, and
+    the validation metrics with their ranks beside the majority baseline's.
     """
     train, validation, _ = _splits(spark, data_dir)
     sample = tuning_sample_frame(spark, data_dir, train=train)
@@ -102,18 +105,27 @@ def train_candidate_models(spark: SparkSession, data_dir: str, n_iter: int = 6,
         fitted = ML.fit_candidate(train, algorithm, strategy, json.loads(best[spec][1]), SEED)
         name = f"{algorithm}_{strategy}"
         fitted.model.write().overwrite().save(models_dir(spark, data_dir, "candidates", name))
-        s = ML.score(fitted.model, validation).select(F.col(TARGET).alias("y"), "risk_score")
+        scores = models_dir(spark, data_dir, "validation_scores", name)
+        write_stage(ML.score(fitted.model, validation), scores)
+        s = spark.read.parquet(scores).select(F.col(TARGET).alias("y"), "risk_score")
         ev = M.evaluate(s, [], 0.5).first()
         return (name, algorithm, strategy, best[spec][1], best[spec][-1], ev["pr_auc"], ev["f1_score"],
                 search_seconds / len(specs) + time.time() - t)
 
     with ThreadPoolExecutor(max_workers=len(specs)) as pool:
         rows = list(pool.map(refit, specs))
-    return spark.createDataFrame(
+    result = spark.createDataFrame(
         rows,
         "model_name string, algorithm string, imbalance_strategy string, best_params string, "
         "cv_pr_auc double, pr_auc double, f1 double, fit_seconds double",
     )
+    tried = [(f"{a}_{s}", r[0], r[1], r[-1], search_seconds) for (a, s), found in searched.items() for r in found]
+    ranks = result.select("model_name", "pr_auc", "f1", M.competition_rank("pr_auc").alias("rank_pr_auc"), M.competition_rank("f1").alias("rank_f1"))
+    write_reports(reports_dir(spark, data_dir), {
+        "imbalance_plan": imbalance_plan(train),
+        "search_results": spark.createDataFrame(tried, "model_name string, setting_id int, params string, mean_score double, search_seconds double"),
+        "validation_ranks": ranks, "majority_baseline": majority_baseline_metrics(spark, data_dir)})
+    return result
 
 
 def smote_nc_oversample(spark: SparkSession, data_dir: str) -> DataFrame:

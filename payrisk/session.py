@@ -39,6 +39,11 @@ def data_key(path: str) -> str:
     return hashlib.sha1(os.path.abspath(path).encode("utf-8")).hexdigest()[:12]
 
 
+def reports_dir(spark: SparkSession, data_dir: str) -> str:
+    """Where the jobs over ``data_dir`` leave their evidence tables."""
+    return work_dir(spark, "reports", data_key(data_dir))
+
+
 def ship_by_value(module) -> None:
     """Serialise a module's functions with the task instead of importing them on workers.
 

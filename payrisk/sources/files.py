@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import csv
 import io
+from concurrent.futures import ThreadPoolExecutor
 from typing import Iterable, Optional
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,6 +112,12 @@ def write_report(df: DataFrame, report_dir: str, name: str) -> None:
     df.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{report_dir}/{name}")
 
 
+def write_reports(report_dir: str, reports: dict) -> None:
+    """Several evidence tables, {name: DataFrame}, side by side."""
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(lambda r: write_report(r[1], report_dir, r[0]), reports.items()))
+
+
 def read_report(spark: SparkSession, report_dir: str, name: str) -> Optional[DataFrame]:
     path = f"{report_dir}/{name}"
     if not _exists(spark, path):
