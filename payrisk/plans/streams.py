@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.plans.common import current_decision
+from payrisk.plans.training import frozen_model
 from payrisk.session import data_key, work_dir
 from payrisk.sources.tables import read_checksums, read_payments, read_table, table_path
 from payrisk.streaming import jobs
@@ -53,3 +54,12 @@ def stream_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     q = jobs.level_counts(spark, _stream(spark, data_dir, "payments"), state)
     q.awaitTermination()
     return jobs.current_level_counts(spark, state)
+
+
+def stream_payment_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score payments as deliveries land, labelled or not, so that reviewers see alerts at once."""
+    state = _state(spark, data_dir, "payment_screening")
+    model, threshold = frozen_model(spark, data_dir)
+    deliveries = _stream(spark, data_dir, "feed_files")
+    jobs.payment_screening(spark, deliveries, read_checksums(spark, data_dir), model, threshold, state).awaitTermination()
+    return jobs.screened_payments(spark, read_table(spark, data_dir, "payments", ["row_id"]), state)

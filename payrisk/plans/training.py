@@ -164,12 +164,17 @@ def bundle_path(spark: SparkSession, data_dir: str, decision: Decision) -> str:
     return models_dir(spark, data_dir, decision.model_path)
 
 
-def score_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score engineered payments with the frozen bundle and flag alerts at its threshold."""
+def frozen_model(spark: SparkSession, data_dir: str) -> tuple:
+    """The model in force and its threshold; fails if the bundle belongs to another decision."""
     d = current_decision(spark, data_dir)
     b = decision_bundle(spark, data_dir)
     if b.decision["random_state"] != d.random_state or b.decision["selected_threshold"] != d.selected_threshold:
         raise ValueError("bundle does not match the decision in force")
-    t = float(b.decision["selected_threshold"])
-    s = ML.score(b.model, engineered(spark, data_dir), keep=("row_id",))
+    return b.model, float(b.decision["selected_threshold"])
+
+
+def score_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score engineered payments with the frozen bundle and flag alerts at its threshold."""
+    model, t = frozen_model(spark, data_dir)
+    s = ML.score(model, engineered(spark, data_dir), keep=("row_id",))
     return s.select("row_id", "risk_score", (F.col("risk_score") >= t).cast("int").alias("predicted_label"))

@@ -1,4 +1,4 @@
-"""The three streaming jobs.
+"""The four streaming jobs.
 
 * ``feed_ingest``: landing deliveries (binary-file layout) arrive as a stream;
   each micro-batch is verified, parsed and quarantined like the batch ingest,
@@ -11,18 +11,25 @@
   never add; counts at the frozen threshold are derived from that table.
 * ``level_counts``: payments arrive as a stream; Spark's stateful aggregation
   keeps counts per (month, column, level), late rows included.
+* ``payment_screening``: landing deliveries arrive as a stream and a frozen model
+  scores their good lines at once. Each micro-batch only adds its own files
+  (scores, alerts, bad lines); the latest line per ``row_id`` is chosen on reading.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payrisk.functions.columns import count_if
+from payrisk.operators.engineering import engineer_features
+from payrisk.operators.models import score
+from payrisk.operators.scoring import predicted
 from payrisk.sources import landing as L
 from payrisk.streaming import snapshots as S
-from payrisk.roles import ROW_ID, TARGET
+from payrisk.roles import ROW_ID, SAFE_FEATURES, TARGET
 
 
 def _start(df: DataFrame, fn, checkpoint: str, once: bool, name: str, mode: str = "append") -> StreamingQuery:
@@ -135,3 +142,49 @@ def current_level_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     if t is None:
         return spark.createDataFrame([], "month int, column_name string, level string, count bigint, positives bigint, unlabelled bigint")
     return t
+
+
+SCREENED = "row_id bigint, k struct<modificationTime: timestamp, path: string, record: bigint>, risk_score double, predicted_label int"
+
+
+def payment_screening(
+    spark: SparkSession,
+    deliveries: DataFrame,
+    checksums: DataFrame,
+    model: PipelineModel,
+    threshold: float,
+    state_dir: str,
+    once: bool = True,
+) -> StreamingQuery:
+    """Start scoring delivered payments with ``model``; an alert is a score at or above ``threshold``.
+
+    Per micro-batch, ``scores``, ``alerts`` and ``quarantine`` below ``state_dir`` get one
+    folder, which a replay after a restart writes anew. Nothing is fitted, and only the
+    safe features of a line reach the model, so labels and accounts never change a score.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        recs = L.records(batch).persist()
+        report = L.header_report(recs, L.verify_landing_files(batch, checksums))
+        lines = L.checked_lines(recs, report)
+        L.quarantine(lines).write.mode("overwrite").parquet(f"{state_dir}/quarantine/batch={batch_id}")
+        fresh = L.latest_lines(L.typed_good_lines(lines)).select(ROW_ID, "k", *SAFE_FEATURES)
+        scores = score(model, engineer_features(fresh), keep=(ROW_ID, "k"))
+        path = f"{state_dir}/scores/batch={batch_id}"
+        scores.withColumn("predicted_label", predicted(F.col("risk_score"), threshold)).write.mode("overwrite").parquet(path)
+        alerts = spark.read.schema(SCREENED).parquet(path).where("predicted_label = 1")
+        alerts.select(ROW_ID, "k.path", "risk_score").write.mode("overwrite").parquet(f"{state_dir}/alerts/batch={batch_id}")
+        recs.unpersist()
+
+    return _start(deliveries, handle, f"{state_dir}/checkpoint", once, "payment_screening")
+
+
+def screened_payments(spark: SparkSession, payments: DataFrame, state_dir: str) -> DataFrame:
+    """Each delivered payment's latest good line: its file, whether ``payments`` lacks it, score and alert flag."""
+    if not S.exists(spark, f"{state_dir}/scores"):
+        return spark.createDataFrame([], "row_id bigint, path string, is_new boolean, risk_score double, predicted_label int")
+    found = spark.read.schema(SCREENED).parquet(f"{state_dir}/scores")
+    last = found.groupBy(ROW_ID).agg(F.max_by(F.struct("k.path", "risk_score", "predicted_label"), "k").alias("v"))
+    known = payments.select(ROW_ID).join(last.select(ROW_ID), ROW_ID, "left_semi").distinct().withColumn("_known", F.lit(True))
+    return last.join(known, ROW_ID, "left").select(
+        ROW_ID, "v.path", F.col("_known").isNull().alias("is_new"), "v.risk_score", "v.predicted_label")

@@ -21,6 +21,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def versions(spark: SparkSession, table_dir: str) -> list:
     """Committed versions (folders with a success marker), ascending."""
     fs, p = _fs(spark, table_dir)
