@@ -44,23 +44,25 @@ def score_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_concentration(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The busiest originating and destination accounts: share of payments and their positives.
 
-    Grouping by account is an aggregate with map-side combining, so an
-    account holding a large share of all payments collapses before the
-    shuffle; only the top ``top`` per role are kept (a per-partition top-k).
+    Grouping by account combines map-side, so an account holding a large share of all
+    payments collapses before the shuffle. Each role's ``top`` accounts come from a
+    top-k per partition, and only these are ranked.
     """
     pay = read_payments(spark, data_dir, ["nameOrig", "nameDest", "isMoneyLaundering"])
-    roles = F.array(
-        F.struct(F.lit("originator").alias("role"), F.col("nameOrig").alias("account")),
-        F.struct(F.lit("destination").alias("role"), F.col("nameDest").alias("account")),
-    )
-    long = pay.select(F.inline(roles), F.col("isMoneyLaundering").alias("y")).where(F.col("account").isNotNull())
-    g = long.groupBy("role", "account").agg(F.count(F.lit(1)).alias("payments"), count_if(F.col("y") == 1).alias("positives"))
-    total = F.sum("payments").over(Window.partitionBy("role"))
-    w = Window.partitionBy("role").orderBy(F.col("payments").desc(), "account")
-    ranked = g.withColumn("_total", total).withColumn("account_rank", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("account_rank") <= top).select(
-        "role", "account_rank", "account", "payments",
-        (100.0 * F.col("payments") / F.col("_total")).alias("share_percent"), "positives",
+    rank = F.row_number().over(Window.partitionBy("role").orderBy(F.col("payments").desc(), "account")).cast("int")
+
+    def busiest(role: str, account: str) -> DataFrame:
+        g = pay.where(F.col(account).isNotNull()).groupBy(F.lit(role).alias("role"), F.col(account).alias("account")).agg(
+            F.count(F.lit(1)).alias("payments"), count_if(F.col("isMoneyLaundering") == 1).alias("positives"))
+        return g.orderBy(F.col("payments").desc(), "account").limit(top)
+
+    totals = pay.agg(F.count("nameOrig").alias("o"), F.count("nameDest").alias("d")).select(F.inline(F.array(
+        F.struct(F.lit("originator").alias("role"), F.col("o").alias("total")),
+        F.struct(F.lit("destination").alias("role"), F.col("d").alias("total")))))
+    found = busiest("originator", "nameOrig").unionByName(busiest("destination", "nameDest"))
+    return found.join(totals, "role").select(
+        "role", rank.alias("account_rank"), "account", "payments",
+        (100.0 * F.col("payments") / F.col("total")).alias("share_percent"), "positives",
     )
 
 
