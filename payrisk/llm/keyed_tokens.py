@@ -74,6 +74,9 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.kind = Tokenizer.from_str(tokenizer), f"<u{width}"
+        # Pieces are kept here, so the model's own cache saves nothing; it would outlive its tokenizer, one for each shard.
+        if hasattr(self.tokenizer.model, "_resize_cache"):
+            self.tokenizer.model._resize_cache(0)
         self.known = np.empty(0, np.uint64)
         self.first, self.size, self.ids = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, self.kind)
 

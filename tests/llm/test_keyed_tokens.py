@@ -65,3 +65,18 @@ def test_odd_tables(spark, tmp_path, tokenizer):
     assert rows == [(1, 0, 7), (2, 7, 2)]
     keyed_tokens.write_tokens(df.limit(0), f"file://{tmp_path}/b", tokenizer)
     assert keyed_tokens.read_tokens(df, f"file://{tmp_path}/b").count() == 0
+
+
+def test_memory_does_not_grow_with_the_number_of_encoders(tokenizer):
+    def used():
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+
+    # Words made up for the test, so that every encoder has thousands of distinct pieces to learn.
+    rng = random.Random(3)
+    data = np.frombuffer(" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(20_000)).encode(), np.uint8)
+    sizes = []
+    for _ in range(20):
+        keyed_tokens.Encoder(tokenizer, 2).encode(data, np.array([0, len(data)]), 1)
+        sizes.append(used())
+    assert sizes[-1] - sizes[4] < 30
