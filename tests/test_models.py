@@ -173,3 +173,12 @@ def test_blocks_out_of_reach_are_skipped():
     for b in range(12):
         assert (apart[:, ball == b].min(axis=1) > reach)[~visits[:, b]].all()
     assert visits.mean() < 0.35
+
+
+def test_fits_use_every_core_once_rows_suffice(spark):
+    from payrisk.operators.models import sized_for_fit
+
+    rows, cores = spark.range(100).coalesce(1), spark.sparkContext.defaultParallelism
+    assert sized_for_fit(rows, 1000).rdd.getNumPartitions() == 1
+    assert sized_for_fit(rows, 50_000 * cores).rdd.getNumPartitions() == cores
+    assert sized_for_fit(rows, 1_100_000 * cores).rdd.getNumPartitions() == 3 * cores
