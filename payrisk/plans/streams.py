@@ -15,10 +15,13 @@ from payrisk.session import data_key, work_dir
 from payrisk.sources.tables import read_checksums, read_payments, read_table, table_path
 from payrisk.streaming import jobs
 
+#: Bytes of new files in a micro-batch: each batch has a fixed cost, so many small files share one.
+BATCH_BYTES = 1 << 30
+
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = read_table(spark, data_dir, name).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", str(BATCH_BYTES))
     path = table_path(data_dir, name)
     hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
     if hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hadoop).isDirectory():

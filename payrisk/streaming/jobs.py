@@ -132,7 +132,10 @@ def level_counts(spark: SparkSession, payments: DataFrame, state_dir: str, once:
     table_dir = f"{state_dir}/counts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # Both uses of the batch would run its aggregation anew.
+        batch.persist()
         S.replace_by_key(spark, table_dir, batch_id, batch, ["month", "column_name", "level"])
+        batch.unpersist()
 
     return _start(counts, handle, f"{state_dir}/checkpoint", once, "level_counts", mode="update")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from payrisk.plans import feeds, streams
 from payrisk.sources.tables import read_checksums, read_table
-from payrisk.streaming import jobs
+from payrisk.streaming import jobs, snapshots
 from tests.compare import assert_same_rows
 
 
@@ -99,3 +99,9 @@ def test_a_table_may_be_a_folder_of_files(spark, data_root, tmp_path):
     for job in (streams.stream_level_counts, streams.stream_score_monitor, streams.stream_feed_ingest):
         got, want = job(spark, str(tmp_path)), job(spark, f"{data_root}/sf0.001")
         assert want.count() > 0 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty(), job
+
+
+def test_small_files_share_a_micro_batch(spark, data_root, tmp_path):
+    read_table(spark, f"{data_root}/sf0.001", "payments").repartition(5).write.parquet(f"{tmp_path}/payments.parquet")
+    streams.stream_level_counts(spark, str(tmp_path))
+    assert snapshots.versions(spark, streams._state(spark, str(tmp_path), "level_counts") + "/counts") == [0]
