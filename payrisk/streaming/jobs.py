@@ -2,7 +2,7 @@
 
 * ``feed_ingest``: landing deliveries (binary-file layout) arrive as a stream;
   each micro-batch is verified, parsed and quarantined like the batch ingest,
-  and its winning lines are merged into a winners table keyed by ``row_id``
+  and its winning lines are added to the winners, of which reading takes one per ``row_id``
   (latest delivery, then path, then line wins). The payments table is the
   stored payments overlaid with the winners, identical to the batch ingest
   whatever the batching.
@@ -56,7 +56,7 @@ def feed_ingest(
         lines = L.checked_lines(recs, report).persist()
         L.quarantine(lines).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
         fresh = L.latest_lines(L.typed_good_lines(lines))
-        S.merge_batch(spark, winners_dir, batch_id, fresh, _keep_latest_line)
+        S.commit(fresh, winners_dir, batch_id)
         lines.unpersist()
         recs.unpersist()
 
@@ -72,7 +72,7 @@ def _keep_latest_line(df: DataFrame) -> DataFrame:
 
 def ingested_payments(spark: SparkSession, payments: DataFrame, state_dir: str) -> DataFrame:
     """Stored payments overlaid with the winners committed so far."""
-    winners = S.latest(spark, f"{state_dir}/winners")
+    winners = S.merged(spark, f"{state_dir}/winners", _keep_latest_line)
     if winners is None:
         return payments.select(*L.PAYMENT_COLUMNS)
     return L.upsert(payments, winners)
@@ -88,7 +88,7 @@ def score_monitor(spark: SparkSession, scores: DataFrame, state_dir: str, once:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         slim = batch.select("model_name", "eval_set", ROW_ID, "risk_score", "scored_at")
-        S.merge_batch(spark, latest_dir, batch_id, slim, _keep_latest_score)
+        S.commit(_keep_latest_score(slim), latest_dir, batch_id)
 
     return _start(scores, handle, f"{state_dir}/checkpoint", once, "score_monitor")
 
@@ -101,7 +101,7 @@ def _keep_latest_score(df: DataFrame) -> DataFrame:
 
 def monitor_counts(spark: SparkSession, payments: DataFrame, state_dir: str, threshold: float) -> DataFrame:
     """Scored rows, alerts, confirmed alerts and positives per model and set."""
-    latest = S.latest(spark, f"{state_dir}/latest")
+    latest = S.merged(spark, f"{state_dir}/latest", _keep_latest_score)
     schema = "model_name string, eval_set string, scored bigint, alerts bigint, confirmed bigint, positives bigint"
     if latest is None:
         return spark.createDataFrame([], schema)

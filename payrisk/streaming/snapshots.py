@@ -1,8 +1,9 @@
-"""Versioned snapshot tables for exactly-once ``foreachBatch`` sinks.
+"""Versioned tables for exactly-once ``foreachBatch`` sinks.
 
-Version ``v=<batch_id>`` holds the whole merged table after that batch. A
-replayed batch overwrites its own version from the same predecessor, so the
-result does not depend on retries. Listing uses the Hadoop FileSystem API, so
+A replayed batch overwrites its own version ``v=<batch_id>``, so the result does
+not depend on retries. A large table's version holds only what its batch added,
+and ``merged`` brings all of them together on reading; a small table's version
+(``replace_by_key``) holds the whole table after that batch. Listing uses the Hadoop FileSystem API, so
 any shared file system (HDFS, object stores, NFS) works.
 """
 
@@ -53,23 +54,14 @@ def commit(batch: DataFrame, table_dir: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(f"{table_dir}/v={batch_id}")
 
 
-def merge_batch(
-    spark: SparkSession,
-    table_dir: str,
-    batch_id: int,
-    batch: DataFrame,
-    merge: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Union the batch with the previous version, apply ``merge``, commit it.
+def merged(spark: SparkSession, table_dir: str, merge: Callable[[DataFrame], DataFrame]) -> Optional[DataFrame]:
+    """All committed versions as one table.
 
     ``merge`` must be idempotent and order-independent (for example a
     latest-by-key or max-by aggregate).
     """
-    prev = latest(spark, table_dir, before=batch_id)
-    combined = batch if prev is None else prev.unionByName(batch)
-    merged = merge(combined)
-    commit(merged, table_dir, batch_id)
-    return spark.read.parquet(f"{table_dir}/v={batch_id}")
+    vs = versions(spark, table_dir)
+    return merge(spark.read.parquet(*[f"{table_dir}/v={v}" for v in vs])) if vs else None
 
 
 def replace_by_key(

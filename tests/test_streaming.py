@@ -105,3 +105,16 @@ def test_small_files_share_a_micro_batch(spark, data_root, tmp_path):
     read_table(spark, f"{data_root}/sf0.001", "payments").repartition(5).write.parquet(f"{tmp_path}/payments.parquet")
     streams.stream_level_counts(spark, str(tmp_path))
     assert snapshots.versions(spark, streams._state(spark, str(tmp_path), "level_counts") + "/counts") == [0]
+
+
+def test_a_micro_batch_writes_only_its_own_scores(spark, tmp_path):
+    schema = "model_name string, eval_set string, row_id long, risk_score double, scored_at long"
+    for part in range(3):
+        rows = [("m", "test", i, part / 10, part) for i in range(part * 5, part * 5 + 10)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_path}/in/{part}")
+    source = _stream(spark, f"{tmp_path}/in", spark.read.parquet(f"{tmp_path}/in/0").schema)
+    jobs.score_monitor(spark, source, f"{tmp_path}/state").awaitTermination()
+    written = [spark.read.parquet(f"{tmp_path}/state/latest/v={v}").count() for v in snapshots.versions(spark, f"{tmp_path}/state/latest")]
+    assert written == [10, 10, 10]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "row_id long, isMoneyLaundering int")
+    assert [tuple(r) for r in jobs.monitor_counts(spark, labels, f"{tmp_path}/state", 0.1).collect()] == [("m", "test", 20, 15, 8, 10)]
