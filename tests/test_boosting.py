@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 
-from payrisk.operators.boosting import fit_boosted
+from payrisk.operators.boosting import GRID, Codes, Layout, Tree, _counter, fit_boosted
 
 
 @pytest.fixture(scope="module")
@@ -45,3 +45,36 @@ def test_agrees_with_mllib_without_random_draws(rows):
 def test_labels_all_alike_give_trees_without_splits(rows):
     model = fit_boosted(rows.where("isMoneyLaundering = 0"), settings(maxIter=2), [3])
     assert [t.numNodes for t in model.trees] == [1, 1]
+
+
+def test_a_level_is_counted_by_one_task_per_core(spark, rows):
+    context = spark.sparkContext
+    cores = context.defaultParallelism
+    context.setJobGroup("boosted-levels", "counts of levels")
+    try:
+        fit_boosted(rows.repartition(3 * cores), settings(maxIter=4), [3])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("boosted-levels") for s in tracker.getJobInfo(job).stageIds]
+    assert sum(s is not None and s.numTasks > cores for s in stages) < 12
+
+
+@pytest.mark.parametrize("weight", [3.0, 1e7])
+def test_counts_of_shared_codes_equal_counts_one_by_one(weight):
+    """Three features, of which two share a code; heavy positives need sums of their own."""
+    rng = np.random.default_rng(5)
+    n, sizes, width = 5000, [40, 7, 300], 300
+    codes = [rng.integers(0, size, n) for size in sizes]
+    labels, margin = rng.random(n) < 0.3, rng.normal(size=n).astype(np.float32)
+    layout, tree = Layout(sizes), Tree(2)
+    tree.feature[0], tree.low[0], tree.high[0] = 1, 3, width
+    shared = layout.join(codes)
+    assert len(shared) == 2 and all((Codes(layout, shared).of(f) == code).all() for f, code in enumerate(codes))
+    found, = _counter(tree, 1, [2], layout, width, False, 1, 1.0, weight)([(shared, np.arange(n, dtype=np.uint32), labels, margin)])
+    sign = np.where(labels, 1.0, -1.0)
+    pull = np.rint(4 * sign / (1 + np.exp(2 * sign * margin)) * np.where(labels, weight, 1.0) * GRID)
+    right = codes[1] > 3
+    for f, code in enumerate(codes):
+        for got, weights in zip(found[:, 0, f], (np.ones(n), labels, pull)):
+            assert (got == np.bincount(code[right], weights[right], width)).all()
